@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NTZ_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 
+def _ntz_epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
@@ -44,10 +47,10 @@ def micros_floor(ts: Column | str, unit_seconds: int) -> Column:
 
 def epoch_seconds_of_ntz(ts_ntz: Column | str) -> Column:
     """Whole seconds of a zone-less timestamp since 1970-01-01 00:00:00."""
-    return F.timestamp_diff("SECOND", _NTZ_EPOCH, _c(ts_ntz))
+    return F.timestamp_diff("SECOND", _ntz_epoch(), _c(ts_ntz))
 
 
 def alert_time_text(ts: Column | str) -> Column:
     """Render a timestamp in UTC as ``yyyy-MM-dd'T'HH:mm:ss``: no fraction, no zone."""
-    wall_clock = F.timestamp_add("SECOND", F.unix_seconds(_c(ts)), _NTZ_EPOCH)
+    wall_clock = F.timestamp_add("SECOND", F.unix_seconds(_c(ts)), _ntz_epoch())
     return F.date_format(wall_clock, "yyyy-MM-dd'T'HH:mm:ss")
