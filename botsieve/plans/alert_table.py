@@ -58,8 +58,8 @@ def alert_sink_with_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # DuckDB statements ----------------------------------------------------------
 
-_STATE = """
-WITH w AS (
+_STATE_CTES = """
+w AS (
   SELECT *, CASE WHEN coalesce(ttl_seconds, 0) = 0 THEN NULL
                  ELSE written_at + to_seconds(ttl_seconds) END AS expires_at,
          coalesce(ttl_seconds, 0) = 0 AS never
@@ -70,6 +70,8 @@ r AS (
                             ORDER BY written_at DESC, never DESC, expires_at DESC NULLS LAST,
                                      ttl_seconds DESC NULLS LAST) AS rn
   FROM w)"""
+_STATE = "\nWITH" + _STATE_CTES
+_AS_OF = "TIMESTAMPTZ '2026-11-03 12:00:00+00'"
 
 ACTIVE_ALERTS_SQL = _STATE.format(where="WHERE written_at <= TIMESTAMPTZ '2026-11-03 12:00:00+00'") + """
 SELECT ip, datets, reason, written_at, expires_at FROM r
@@ -105,3 +107,18 @@ FROM fraud_alerts GROUP BY ip HAVING count(DISTINCT datets) >= 3
 ALERT_TIME_TEXT_SQL = """
 SELECT ip, datets, strftime(datets AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S') AS datets_text FROM fraud_alerts
 """
+
+
+from botsieve.plans.detection import TOPIC_COUNTED_CTE as _TOPIC  # noqa: E402
+
+NEW_COMBINED_ALERTS_MERGE_SQL = _TOPIC + "," + _STATE_CTES.format(where=f"WHERE written_at <= {_AS_OF}") + f""",
+active AS (
+  SELECT ip, datets FROM r
+  WHERE rn = 1 AND reason IS NULL AND (expires_at IS NULL OR expires_at > {_AS_OF})),
+cand AS (
+  SELECT ip, to_timestamp(ws) AS date FROM ta GROUP BY ip, ws
+  HAVING count(*) > 30 OR count(DISTINCT category_id) > 10
+      OR count(*) FILTER (WHERE type = 'click') / greatest(count(*) FILTER (WHERE type = 'view'), 1) > 5)
+SELECT ip, date AS datets FROM cand
+WHERE NOT EXISTS (SELECT 1 FROM active WHERE active.ip = cand.ip AND active.datets = cand.date)
+"""
