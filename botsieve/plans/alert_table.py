@@ -10,7 +10,7 @@ from botsieve.operators import alert_state as A
 from botsieve.plans.common import table
 from botsieve.plans.detection import batch_combined_alerts
 from botsieve.session import run_dir
-from botsieve.sinks.alerts import write_alert_batch
+from botsieve.sinks.alerts import read_alert_folder, write_alert_batch
 
 # The moment the in-force queries are evaluated at.
 AS_OF = dt.datetime(2026, 11, 3, 12, 0, 0, tzinfo=dt.timezone.utc)
@@ -53,7 +53,7 @@ def alert_sink_with_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the topic's combined-detector alerts as one batch with a 600 s TTL, then read them back."""
     target = f"{run_dir(spark, 'alert_sink')}/alerts"
     write_alert_batch(batch_combined_alerts(spark, tables_dir), target, batch_id=0, ttl_seconds=600)
-    return spark.read.parquet(target).select("ip", "datets", "written_at", "expires_at", "ttl_seconds")
+    return read_alert_folder(spark, target).select("ip", "datets", "written_at", "expires_at", "ttl_seconds")
 
 
 # DuckDB statements ----------------------------------------------------------
