@@ -10,7 +10,7 @@ runs inside whole-stage code generation on batch and streaming input alike.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,10 +29,8 @@ ACTION_FIELDS = [f.name for f in ACTION_SCHEMA.fields]
 _CORRUPT = "_corrupt_record"
 _PARSE_SCHEMA = T.StructType(ACTION_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
 
-# Surrounding white space, then one leading '[' and then one trailing ',' or ']'.
-_TRIM_WS = r"^\s+|\s+$"
-_LEADING_BRACKET = r"^\["
-_TRAILING_FRAME = r"[,\]]$"
+# White space trimmed from both ends of a payload before the framing is cut.
+_WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def _text(col: Column | str) -> Column:
@@ -40,16 +38,45 @@ def _text(col: Column | str) -> Column:
     return c.cast("string")
 
 
+def _trimmed(text: Column | str) -> Column:
+    return F.btrim(_text(text), F.lit(_WHITE_SPACE))
+
+
 def strip_framing(text: Column | str) -> Column:
-    """Trim white space, then drop one leading ``[`` and one trailing ``,`` or ``]``."""
-    trimmed = F.regexp_replace(_text(text), _TRIM_WS, "")
-    return F.regexp_replace(F.regexp_replace(trimmed, _LEADING_BRACKET, ""), _TRAILING_FRAME, "")
+    """Trim white space, then drop one leading ``[`` and one trailing ``,`` or ``]``.
+
+    Plain prefix and suffix tests and substrings: no regular expression runs per row.
+    """
+    t = _trimmed(text)
+    opened = F.when(t.startswith("["), F.substr(t, F.lit(2))).otherwise(t)
+    return F.when(opened.endswith(",") | opened.endswith("]"), F.left(opened, F.length(opened) - 1)).otherwise(opened)
 
 
 def is_framed(text: Column | str) -> Column:
     """True when the trimmed text begins with ``[`` or ends with ``,`` or ``]``."""
-    trimmed = F.regexp_replace(_text(text), _TRIM_WS, "")
-    return trimmed.startswith("[") | trimmed.endswith(",") | trimmed.endswith("]")
+    t = _trimmed(text)
+    return t.startswith("[") | t.endswith(",") | t.endswith("]")
+
+
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+
+
+def _parse(body: Column) -> Column:
+    return F.from_json(body, _PARSE_SCHEMA, _PARSE_OPTIONS)
+
+
+def _is_object(parsed: Column, body: Column) -> Column:
+    # Only records Spark flags as corrupt (malformed, or a field of the wrong
+    # JSON type) are parsed a second time, to tell the two apart.
+    return (
+        F.when(parsed.isNull(), F.lit(False))
+        .when(parsed[_CORRUPT].isNull(), F.lit(True))
+        .otherwise(F.json_object_keys(body).isNotNull())
+    )
+
+
+def _fields(parsed: Column, is_object: Column) -> list[Column]:
+    return [F.when(is_object, parsed[name]).alias(name) for name in ACTION_FIELDS]
 
 
 def decode_text(text: Column | str) -> Column:
@@ -59,22 +86,25 @@ def decode_text(text: Column | str) -> Column:
     a number or string), ``ip``, ``type`` (strings exactly as they stand), and
     ``is_object`` (the framing-stripped text is a JSON object).  Text that is
     not a JSON object yields NULL in all four action fields; it never fails.
-
-    The object test reuses the parse: only records Spark flags as corrupt
-    (malformed, or a field of the wrong JSON type) are parsed a second time
-    to tell a malformed text from an object with a mistyped field.
     """
     body = strip_framing(text)
-    parsed = F.from_json(body, _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    is_object = (
-        F.when(parsed.isNull(), F.lit(False))
-        .when(parsed[_CORRUPT].isNull(), F.lit(True))
-        .otherwise(F.json_object_keys(body).isNotNull())
-    )
-    return F.struct(
-        *[F.when(is_object, parsed[name]).alias(name) for name in ACTION_FIELDS],
-        is_object.alias("is_object"),
-    )
+    parsed = _parse(body)
+    is_object = _is_object(parsed, body)
+    return F.struct(*_fields(parsed, is_object), is_object.alias("is_object"))
+
+
+def decoded_rows(df: DataFrame, text: Column | str, keep=()) -> DataFrame:
+    """``keep`` columns plus the decoded fields of ``text``, parsed once per row.
+
+    The parse result leaves a generator, so filters on the decoded fields
+    stay above it instead of being pushed below and parsing the text again.
+    """
+    keep = list(keep)
+    staged = df.select(*keep, strip_framing(text).alias("_body"))
+    parsed = staged.select(*keep, "_body", F.inline(F.array(F.struct(_parse(F.col("_body")).alias("_parsed")))))
+    p, body = F.col("_parsed"), F.col("_body")
+    is_object = _is_object(p, body)
+    return parsed.select(*keep, *_fields(p, is_object), is_object.alias("is_object"))
 
 
 def reject_reason(decoded: Column) -> Column:
