@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from botsieve.config import CombinedRules, ReasonRules
 from botsieve.operators import rules as R
-from botsieve.operators.profiles import _windowed, ip_profiles, is_click, is_view
+from botsieve.operators.profiles import window_counts
 
 
 def combined_rule_columns(rules: CombinedRules) -> dict[str, Column]:
@@ -39,11 +39,10 @@ def flag_profiles(profiles: DataFrame, rules: CombinedRules) -> DataFrame:
 def detect_combined(actions: DataFrame, rules: CombinedRules, keys: Sequence[str] = ()) -> DataFrame:
     """Flagged (keys, ip, window): keys, ip, window_start, window_end.
 
-    One aggregation (one shuffle on (keys, ip, window)) then a filter; the
-    profile's working columns are pruned by the optimizer.
+    Built on :func:`window_counts`: two hash aggregations, then a filter.
     """
-    profiles = ip_profiles(actions, rules.window, keys, rules.zero_views)
-    return flag_profiles(profiles, rules).select(*keys, "ip", "window_start", "window_end")
+    counts = window_counts(actions, rules.window, keys, rules.zero_views)
+    return flag_profiles(counts, rules).select(*keys, "ip", "window_start", "window_end")
 
 
 def explain_alerts(profiles: DataFrame, rules: CombinedRules) -> DataFrame:
@@ -69,28 +68,8 @@ def policy_disagreements(profiles: DataFrame, rules: CombinedRules) -> DataFrame
 
 
 def reason_profiles(actions: DataFrame, rules: ReasonRules, keys: Sequence[str] = ()) -> DataFrame:
-    """Per (keys, ip, window): events, clicks, views and the busiest category's hits.
-
-    Two aggregations: by (keys, ip, window, category), then by (keys, ip,
-    window).  Both combine map-side, so a hot address is reduced in every task
-    before either shuffle.
-    """
-    per_category = (
-        _windowed(actions, rules.window)
-        .groupBy(*keys, "ip", "window", "category_id")
-        .agg(
-            F.count(F.lit(1)).alias("events"),
-            F.count_if(is_click()).alias("clicks"),
-            F.count_if(is_view()).alias("views"),
-            F.count("category_id").alias("hits"),
-        )
-    )
-    return per_category.groupBy(*keys, "ip", "window").agg(
-        F.sum("events").alias("events"),
-        F.sum("clicks").alias("clicks"),
-        F.sum("views").alias("views"),
-        F.max("hits").alias("max_hits"),
-    )
+    """Per (keys, ip, window): events, clicks, views and the busiest category's hits."""
+    return window_counts(actions, rules.window, keys)
 
 
 def reason_codes(rules: ReasonRules) -> Column:
@@ -113,9 +92,5 @@ def detect_reasons(actions: DataFrame, rules: ReasonRules, keys: Sequence[str] =
     which gives the rows of a union of three rule queries with one pass.
     """
     return reason_profiles(actions, rules, keys).select(
-        *keys,
-        "ip",
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        F.explode(reason_codes(rules)).alias("reason"),
+        *keys, "ip", "window_start", "window_end", F.explode(reason_codes(rules)).alias("reason")
     )

@@ -94,6 +94,59 @@ def ip_profiles(
     return finish_profiles(grouped, keys, zero_views)
 
 
+def window_counts(
+    actions: DataFrame,
+    window: WindowSpec = DEFAULT_WINDOW,
+    keys: Sequence[str] = (),
+    zero_views: str = "one",
+) -> DataFrame:
+    """Everything the rules read, per (keys, ip, window), from two hash aggregations.
+
+    Columns: keys, ip, window_start, window_end, events, clicks, views,
+    category_count (distinct non-NULL categories), max_hits (hits of the
+    busiest non-NULL category, 0 if none), first and last (event seconds), ratio.
+
+    Actions are first counted per category, then per window: distinct
+    categories are the non-NULL category rows of the first level.  Both levels
+    are fixed-width hash aggregations with map-side combine (no per-group
+    sets), and a streaming query keeps both in its state store.
+    """
+    per_category = (
+        _windowed(actions, window)
+        .groupBy(*keys, "ip", "window", "category_id")
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.count_if(is_click()).alias("clicks"),
+            F.count_if(is_view()).alias("views"),
+            F.count("category_id").alias("hits"),
+            F.min("unix_time").alias("first"),
+            F.max("unix_time").alias("last"),
+        )
+    )
+    per_window = per_category.groupBy(*keys, "ip", "window").agg(
+        F.sum("events").alias("events"),
+        F.sum("clicks").alias("clicks"),
+        F.sum("views").alias("views"),
+        F.count("category_id").cast("int").alias("category_count"),
+        F.max("hits").alias("max_hits"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+    )
+    return per_window.select(
+        *keys,
+        "ip",
+        *_bounds(),
+        "events",
+        "clicks",
+        "views",
+        "category_count",
+        "max_hits",
+        "first",
+        "last",
+        click_view_ratio("clicks", "views", zero_views).alias("ratio"),
+    )
+
+
 def window_event_counts(actions: DataFrame, window: WindowSpec = DEFAULT_WINDOW, keys: Sequence[str] = ()) -> DataFrame:
     """Actions per (keys, ip, window): ip, window_start, window_end, events."""
     return (

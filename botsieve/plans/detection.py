@@ -18,7 +18,7 @@ FIVE_MINUTES = WindowSpec(300)
 
 
 def _profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.ip_profiles(actions_table(spark, tables_dir), FIVE_MINUTES)
+    return P.window_counts(actions_table(spark, tables_dir), FIVE_MINUTES)
 
 
 # Single rules -------------------------------------------------------------

@@ -63,12 +63,24 @@ def stream_messages(
     path: str,
     topics: Iterable[str] | str | None = None,
     max_files_per_trigger: int | None = None,
+    spread: bool | None = None,
 ) -> DataFrame:
-    """Messages landed as Parquet files, read as a stream; each file is read once."""
+    """Messages landed as Parquet files, read as a stream; each file is read once.
+
+    A stream over one file is at most as wide as the file's row groups, so by
+    default (``spread=None``) such a stream is hashed over all cores before
+    its payloads are parsed; a folder of files is read as it is.
+    """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _topics(reader.parquet(stream_path(path)), topics)
+    glob = stream_path(path)
+    messages = _topics(reader.parquet(glob), topics)
+    if spread is None:
+        spread = glob != path
+    if spread:
+        messages = messages.repartition(spark.sparkContext.defaultParallelism, *MESSAGE_ID)
+    return messages
 
 
 def kafka_messages(
