@@ -23,3 +23,11 @@ def counted_actions(actions: DataFrame) -> DataFrame:
     if "ts" not in counted.columns:
         counted = counted.withColumn("ts", epoch_to_timestamp("unix_time"))
     return counted
+
+
+def as_typed_records(actions: DataFrame) -> DataFrame:
+    """Actions in the typed-record shape: ``sType, ip, time, category_id, dt`` (UTC date)."""
+    return actions.select(
+        F.col("type").alias("sType"), "ip", F.col("unix_time").alias("time"), "category_id",
+        epoch_day("unix_time").alias("dt"),
+    )

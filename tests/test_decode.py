@@ -58,3 +58,24 @@ def test_time_columns_ignore_session_zone(spark):
         assert [tuple(r) for r in got] == [("2026-11-02", "2026-11-02T00:00:01"), ("2026-11-02", "2026-11-02T04:00:00")]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_fail_fast_and_typed_records(spark):
+    import pytest as _pytest
+
+    from botsieve.plans.decoding import require_valid, split_strict, strict_actions
+    from botsieve.sources.actions import as_typed_records
+    from botsieve.sources.topic import MESSAGE_SCHEMA
+
+    def messages(payloads):
+        return spark.createDataFrame(
+            [(None, bytearray(p.encode()), "t", 0, i, None, 0) for i, p in enumerate(payloads)], MESSAGE_SCHEMA
+        )
+
+    good = messages([OBJ, OBJ + ","])
+    assert require_valid(split_strict(good)).count() == 2
+    with _pytest.raises(Exception, match="invalid action at t/0@1: no_ip"):
+        require_valid(split_strict(messages([OBJ, '{"unix_time": 1, "category_id": 2, "type": "view"}']))).collect()
+    typed = as_typed_records(strict_actions(split_strict(good))).first()
+    assert typed.asDict() == {"sType": "click", "ip": "127.0.0.2", "time": 1500028835, "category_id": "1000",
+                              "dt": __import__("datetime").date(2017, 7, 14)}
