@@ -1,0 +1,28 @@
+"""Layout decisions taken from how an input is stored."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_parsing(df: DataFrame, key: Iterable[str] = ()) -> DataFrame:
+    """Spread a batch frame over all cores when its scan yields fewer tasks than cores.
+
+    JSON parsing is the costliest per-row work before the first shuffle.  A
+    table stored in a few large row groups scans in a few tasks, so the parse
+    would use a few cores.  Hashing rows on ``key`` (all columns when none of
+    ``key`` is present) spreads them; a hash spread is deterministic, so a
+    retried task gets the same rows, with none of the sorting a round-robin
+    spread needs.  A large table already scans in many more tasks than there
+    are cores and is left as it is, so the spread never adds a shuffle of a
+    big input.  Streams are left alone.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    cols = [c for c in key if c in df.columns] or df.columns
+    return df.repartition(cores, *cols)

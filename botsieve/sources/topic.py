@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from botsieve.functions.decode import decoded_rows
+from botsieve.sources.layout import spread_for_parsing
 from botsieve.functions.timecols import epoch_to_timestamp
 
 ACTION_TOPIC = "adlog.actions"
@@ -118,33 +119,13 @@ def kafka_messages(
     )
 
 
-def spread_for_parsing(df: DataFrame, key: Iterable[str] = MESSAGE_ID) -> DataFrame:
-    """Spread a batch frame over all cores when its scan yields fewer tasks than cores.
-
-    JSON parsing is the costliest per-row work before the first shuffle.  A
-    table stored in a few large row groups scans in a few tasks, so the parse
-    would use a few cores; hashing rows on ``key`` spreads them (a hash
-    spread is deterministic, so a retried task gets the same rows, with no
-    sort as a round-robin spread needs).  A large table
-    already scans in many more tasks than there are cores and is left as it is,
-    so the spread never adds a shuffle of a big input.  Streams are left alone.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    cols = [c for c in key if c in df.columns]
-    return df.repartition(cores, *cols) if cols else df.repartition(cores)
-
-
 def decode_messages(messages: DataFrame, keep: Iterable[str] = MESSAGE_ID) -> DataFrame:
     """Lenient decode of each message's payload into the action fields plus ``ts``.
 
     One row per message; undecodable payloads give NULL fields.  ``keep`` lists
     message columns carried through (``is_object`` is always added).
     """
-    messages = spread_for_parsing(messages.select(*dict.fromkeys([*keep, "payload"])))
+    messages = spread_for_parsing(messages.select(*dict.fromkeys([*keep, "payload"])), MESSAGE_ID)
     return decoded_rows(messages, "payload", list(keep)).withColumn("ts", epoch_to_timestamp("unix_time"))
 
 
