@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from botsieve.operators import alert_state as A
 from botsieve.plans.common import table
 from botsieve.plans.detection import batch_combined_alerts
 from botsieve.session import run_dir
-from botsieve.sinks.alerts import read_alert_folder, write_alert_batch
+from botsieve.sinks.alerts import read_alert_folder, stamp_alerts, write_alert_batch
 
 # The moment the in-force queries are evaluated at.
 AS_OF = dt.datetime(2026, 11, 3, 12, 0, 0, tzinfo=dt.timezone.utc)
@@ -122,3 +123,18 @@ cand AS (
 SELECT ip, date AS datets FROM cand
 WHERE NOT EXISTS (SELECT 1 FROM active WHERE active.ip = cand.ip AND active.datets = cand.date)
 """
+
+
+def insert_new_alerts(candidates: DataFrame, log: DataFrame, target: str, as_of: dt.datetime,
+                      ttl_seconds: int = 600, time_col: str = "date") -> DataFrame:
+    """Append to the alert table the candidates not already in force at ``as_of``, written at ``as_of``.
+
+    Rows already in the store are left as they are; running the same insert
+    again finds the new rows in force and inserts nothing.  Returns the rows inserted.
+    """
+    fresh = A.new_alerts(candidates, log, as_of, time_col)
+    stamped = stamp_alerts(fresh, written_at=as_of, ttl_seconds=ttl_seconds, time_col="datets")
+    stamped.select("ip", "datets", F.lit(None).cast("string").alias("reason"), "written_at", "ttl_seconds").write.mode(
+        "append"
+    ).parquet(target)
+    return stamped
