@@ -12,6 +12,7 @@ from botsieve.plans.common import table
 from botsieve.plans.detection import batch_combined_alerts
 from botsieve.session import run_dir
 from botsieve.sinks.alerts import read_alert_folder, stamp_alerts, write_alert_batch
+from botsieve.plans.detection import TOPIC_COUNTED_CTE as _TOPIC
 
 # The moment the in-force queries are evaluated at.
 AS_OF = dt.datetime(2026, 11, 3, 12, 0, 0, tzinfo=dt.timezone.utc)
@@ -110,7 +111,6 @@ SELECT ip, datets, strftime(datets AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S') AS d
 """
 
 
-from botsieve.plans.detection import TOPIC_COUNTED_CTE as _TOPIC  # noqa: E402
 
 NEW_COMBINED_ALERTS_MERGE_SQL = _TOPIC + "," + _STATE_CTES.format(where=f"WHERE written_at <= {_AS_OF}") + f""",
 active AS (

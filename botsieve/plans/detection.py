@@ -13,6 +13,8 @@ from botsieve.operators import rules as R
 from botsieve.plans.common import actions_table, topic_actions
 from botsieve.plans.decoding import deduplicated_actions
 from botsieve.sources.topic import ACTION_TOPIC
+from botsieve.plans.decoding import DECODED_MESSAGES_CTE as _DECODED
+from botsieve.plans.windows import COUNTED_ACTIONS_CTE as _COUNTED, PROFILES_CTE as _PROFILES
 
 FIVE_MINUTES = WindowSpec(300)
 
@@ -142,8 +144,6 @@ def stream_per_batch_event_counts(spark: SparkSession, tables_dir: str) -> DataF
 
 # DuckDB statements ----------------------------------------------------------
 
-from botsieve.plans.decoding import DECODED_MESSAGES_CTE as _DECODED  # noqa: E402
-from botsieve.plans.windows import COUNTED_ACTIONS_CTE as _COUNTED, PROFILES_CTE as _PROFILES  # noqa: E402
 
 RULE_VOLUME_HITS_SQL = _PROFILES + """
 SELECT ip, window_start, events FROM profiles WHERE events > 30

@@ -77,7 +77,10 @@ def test_repeat_edges(spark):
 
 
 def test_ratio_edges(spark):
-    clicks = lambda i: "click"
+
+    def clicks(i):
+        return "click"
+
     # exactly 5 clicks per view does not fire; 6 clicks and no views fires only when zero views read as one
     rows = _rows("five", 10, kind=clicks) + _rows("five", 2) + _rows("six", 6, kind=clicks)
     one = detect_combined(actions_frame(spark, rows), COMBINED_STREAM)
