@@ -84,6 +84,32 @@ def stream_messages(
     return messages
 
 
+def kafka_source_options(
+    servers: str, topics: Iterable[str] | str, starting_offsets: str = "latest", **options: str
+) -> dict[str, str]:
+    """Reader options of a Kafka subscription to ``topics`` (comma-separated when several)."""
+    subscribe = topics if isinstance(topics, str) else ",".join(topics)
+    return {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": subscribe,
+        "startingOffsets": starting_offsets,
+        **options,
+    }
+
+
+def from_kafka_records(records: DataFrame) -> DataFrame:
+    """Kafka source rows (key, value, topic, partition, offset, timestamp, timestampType) as messages."""
+    return records.select(
+        F.col("key").alias("msg_key"),
+        F.col("value").alias("payload"),
+        "topic",
+        F.col("partition").alias("topic_partition"),
+        F.col("offset").alias("msg_offset"),
+        F.col("timestamp").alias("broker_time"),
+        F.col("timestampType").alias("time_type"),
+    )
+
+
 def kafka_messages(
     spark: SparkSession,
     servers: str,
@@ -96,27 +122,14 @@ def kafka_messages(
 
     Needs the spark-sql-kafka connector on the classpath.  ``starting_offsets``
     is ``latest``, ``earliest`` or Kafka's per-partition JSON (see
-    :func:`botsieve.operators.offsets.starting_offsets_json`).
+    :func:`botsieve.operators.offsets.starting_offsets_json`).  Kafka splits
+    reads by topic partition; pass ``minPartitions`` to parse a topic with
+    few partitions on more cores.
     """
-    subscribe = topics if isinstance(topics, str) else ",".join(topics)
-    reader = spark.readStream if stream else spark.read
-    reader = (
-        reader.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", subscribe)
-        .option("startingOffsets", starting_offsets)
-    )
-    for key, value in options.items():
+    reader = (spark.readStream if stream else spark.read).format("kafka")
+    for key, value in kafka_source_options(servers, topics, starting_offsets, **options).items():
         reader = reader.option(key, value)
-    return reader.load().select(
-        F.col("key").alias("msg_key"),
-        F.col("value").alias("payload"),
-        "topic",
-        F.col("partition").alias("topic_partition"),
-        F.col("offset").alias("msg_offset"),
-        F.col("timestamp").alias("broker_time"),
-        F.col("timestampType").alias("time_type"),
-    )
+    return from_kafka_records(reader.load())
 
 
 def decode_messages(messages: DataFrame, keep: Iterable[str] = MESSAGE_ID) -> DataFrame:
