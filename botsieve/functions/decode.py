@@ -119,3 +119,8 @@ def reject_reason(decoded: Column) -> Column:
         .when(decoded["ip"].isNull(), F.lit("no_ip"))
         .when(decoded["type"].isNull(), F.lit("no_type"))
     )
+
+
+def payload_field(text: Column | str, name: str) -> Column:
+    """One more field of a framing-stripped payload, as text (NULL when absent, null or not an object)."""
+    return F.get_json_object(strip_framing(text), f"$.{name}")
