@@ -124,3 +124,14 @@ def reject_reason(decoded: Column) -> Column:
 def payload_field(text: Column | str, name: str) -> Column:
     """One more field of a framing-stripped payload, as text (NULL when absent, null or not an object)."""
     return F.get_json_object(strip_framing(text), f"$.{name}")
+
+
+def payload_digest(payload: Column | str) -> Column:
+    """32-byte SHA-256 digest of a payload: a fixed-width stand-in for comparing payload bytes.
+
+    Grouping or counting distinct payloads by digest shuffles 32 bytes per
+    message instead of the whole payload; two different payloads share a
+    digest with negligible probability (about 2^-128 per pair).
+    """
+    c = F.col(payload) if isinstance(payload, str) else payload
+    return F.unhex(F.sha2(c.cast("binary"), 256))
