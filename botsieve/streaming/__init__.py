@@ -7,7 +7,7 @@ from botsieve.streaming.stateful import (
     start_alert_stream,
     start_table_stream,
 )
-from botsieve.streaming.per_batch import start_per_batch
+from botsieve.streaming.per_batch import start_batches, start_per_batch
 
 __all__ = [
     "stateful_combined",
@@ -15,5 +15,6 @@ __all__ = [
     "stateful_reasons",
     "start_alert_stream",
     "start_table_stream",
+    "start_batches",
     "start_per_batch",
 ]

@@ -18,6 +18,32 @@ from botsieve.config import PER_BATCH_TRIGGER_SECONDS
 from botsieve.sinks.alerts import write_alert_batch
 
 
+def start_batches(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    trigger_seconds: int | None = PER_BATCH_TRIGGER_SECONDS,
+    query_name: str | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Hand every micro-batch of ``stream`` (and its id) to ``handle``, a caller-supplied sink.
+
+    The checkpoint records completed batches, so after a restart ``handle``
+    sees each batch at least once; a sink that overwrites per batch id (as
+    :func:`botsieve.sinks.write_alert_batch` does) makes the result exactly-once.
+    """
+    if not checkpoint:
+        raise ValueError("a checkpoint location is required")
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+    if query_name:
+        writer = writer.queryName(query_name)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    elif trigger_seconds:
+        writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
+    return writer.start()
+
+
 def start_per_batch(
     actions: DataFrame,
     detect: Callable[[DataFrame], DataFrame],
@@ -35,17 +61,7 @@ def start_per_batch(
     ``time_col`` (and ``reason`` for reason-coded detectors).  Alerts are
     written with no TTL by default, as the stateless jobs wrote them.
     """
-    if not checkpoint:
-        raise ValueError("a checkpoint location is required")
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_alert_batch(detect(batch), target, batch_id, ttl_seconds=ttl_seconds, time_col=time_col)
 
-    writer = actions.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
-    if query_name:
-        writer = writer.queryName(query_name)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    elif trigger_seconds:
-        writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    return writer.start()
+    return start_batches(actions, handle, checkpoint, trigger_seconds, query_name, trigger)
