@@ -19,6 +19,7 @@ from botsieve.config import StreamSettings
 
 
 def parse_args(argv=None) -> tuple[str, StreamSettings, argparse.Namespace]:
+    """Job name and settings from the command line, a settings file filling what is not given."""
     parser = argparse.ArgumentParser(prog="botsieve")
     parser.add_argument("job", choices=["stream-combined", "stream-reasons", "per-batch-combined"])
     parser.add_argument("settings", nargs="?", help="key=value settings file")
@@ -80,6 +81,7 @@ def start(spark, job: str, settings: StreamSettings, messages: str | None = None
 
 
 def main(argv=None) -> None:
+    """Start the chosen detector and block until it stops."""
     from botsieve.session import build_session
 
     job, settings, args = parse_args(argv)

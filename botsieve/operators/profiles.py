@@ -47,10 +47,12 @@ def _bounds() -> list[Column]:
 
 
 def is_click() -> Column:
+    """The action's type is exactly ``click``."""
     return F.col("type") == "click"
 
 
 def is_view() -> Column:
+    """The action's type is exactly ``view``."""
     return F.col("type") == "view"
 
 

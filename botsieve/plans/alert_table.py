@@ -23,26 +23,32 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def active_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts in force at the reporting moment: last write wins, TTL from that write, 0 or NULL never expires."""
     return A.active_alerts(_log(spark, tables_dir), AS_OF)
 
 
 def alert_table_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The write log collapsed to one current row per alert, with its expiry and number of writes."""
     return A.current_state(_log(spark, tables_dir))
 
 
 def alert_writes_replayed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts written more than once, with exact repeats, first and last write and the TTLs used."""
     return A.replayed_alerts(_log(spark, tables_dir))
 
 
 def alerts_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily alert volume per reason (NULL for combined detectors): alerts, addresses and writes."""
     return A.alerts_per_day(_log(spark, tables_dir))
 
 
 def repeat_offender_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses flagged in at least three windows, with their reasons and first and last flagged window."""
     return A.repeat_offenders(_log(spark, tables_dir), 3)
 
 
 def alert_time_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every alert row with its window time as the zone-less text the alert writer sends to the store."""
     return A.alert_time_text(_log(spark, tables_dir))
 
 

@@ -9,10 +9,12 @@ from botsieve.sources.topic import ACTION_TOPIC, decode_messages, read_messages
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Table ``name`` stored under ``tables_dir``."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
 def actions_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed action table."""
     return table(spark, tables_dir, "ad_actions")
 
 

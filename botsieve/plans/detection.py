@@ -26,10 +26,12 @@ def _profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Single rules -------------------------------------------------------------
 
 def rule_volume_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address-windows (300 s) with more than 30 actions: the volume rule alone."""
     return _profiles(spark, tables_dir).where(R.volume("events", 30)).select("ip", "window_start", "events")
 
 
 def rule_category_spread_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address-windows touching more than 10 distinct categories: the spread rule alone."""
     return (
         _profiles(spark, tables_dir)
         .where(R.category_spread("category_count", 10))
@@ -38,16 +40,19 @@ def rule_category_spread_hits(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def rule_category_repeat_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address-windows where one category is hit more than 6 times: the repeat rule alone."""
     busiest = P.busiest_category_hits(actions_table(spark, tables_dir), FIVE_MINUTES)
     return busiest.where(R.category_repeat("max_hits", 6)).select("ip", "window_start", "max_hits")
 
 
 def rule_ratio_above_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address-windows with more than 5 clicks per view, no views read as one view."""
     counts = P.click_view_counts(actions_table(spark, tables_dir), FIVE_MINUTES)
     return counts.where(R.ratio_above("clicks", "views", 5, "one")).select("ip", "window_start", "clicks", "views")
 
 
 def rule_ratio_above_null_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address-windows with views and more than 5 clicks per view; without views the rule cannot fire."""
     counts = P.click_view_counts(actions_table(spark, tables_dir), FIVE_MINUTES)
     return counts.where(R.fired(R.ratio_above("clicks", "views", 5, "null"))).select(
         "ip", "window_start", "clicks", "views"
@@ -55,6 +60,10 @@ def rule_ratio_above_null_hits(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def rule_ratio_below_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address-windows that clicked and have fewer than 30 clicks per view.
+
+    Missing views read as one view; views are shown as 0 when none.
+    """
     joined = P.click_view_join(actions_table(spark, tables_dir), FIVE_MINUTES)
     views = F.coalesce("views", F.lit(0))
     return joined.where(R.ratio_below("clicks", views, 30)).select("ip", "window_start", "clicks", views.alias("views"))
@@ -69,21 +78,25 @@ def combined_alerts_null_ratio(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def reason_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reason-coded detector over the whole typed table: one row per rule an address-window breaks."""
     fired = D.detect_reasons(actions_table(spark, tables_dir), REASONS_PER_BATCH)
     return fired.select("ip", "reason", F.col("window_end").alias("date"))
 
 
 def reason_alerts_ratio_above(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reason-coded detector with its ratio rule flagging heavy clickers (above 30 clicks per view)."""
     rules = REASONS_PER_BATCH.with_(ratio_direction="above")
     fired = D.detect_reasons(actions_table(spark, tables_dir), rules)
     return fired.select("ip", "reason", F.col("window_end").alias("date"))
 
 
 def alert_rule_explanations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each combined-detector alert with the profile behind it and the names of the rules that fired."""
     return D.explain_alerts(_profiles(spark, tables_dir), COMBINED_STREAM)
 
 
 def combined_policy_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address-windows the two zero-view policies judge differently, with the policy that flags them."""
     return D.policy_disagreements(_profiles(spark, tables_dir), COMBINED_STREAM)
 
 
@@ -116,28 +129,33 @@ def _arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def per_batch_combined_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stateless combined detector per 10 s arrival batch over 100 s windows, as the per-batch job writes it."""
     flagged = D.detect_combined(_arrivals(spark, tables_dir), COMBINED_PER_BATCH, keys=["batch_start"])
     return flagged.select("batch_start", "ip", F.col("window_start").alias("datets"))
 
 
 def per_batch_combined_alerts_date_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-batch combined detector grouping each batch by UTC day, as the original day-truncated job did."""
     rules = COMBINED_PER_BATCH.with_(window=WindowSpec(100, mode="date"))
     flagged = D.detect_combined(_arrivals(spark, tables_dir), rules, keys=["batch_start"])
     return flagged.select("batch_start", "ip", F.col("window_start").alias("datets"))
 
 
 def per_batch_reason_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reason-coded detector per 10 s arrival batch over 300 s windows: one row per rule hit."""
     fired = D.detect_reasons(_arrivals(spark, tables_dir), REASONS_PER_BATCH, keys=["batch_start"])
     return fired.select("batch_start", "ip", "reason", F.col("window_end").alias("date"))
 
 
 def per_batch_reason_alerts_date_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-batch reason-coded detector grouping each batch by UTC day, window end at midnight + 300 s."""
     rules = REASONS_PER_BATCH.with_(window=WindowSpec(300, mode="date"))
     fired = D.detect_reasons(_arrivals(spark, tables_dir), rules, keys=["batch_start"])
     return fired.select("batch_start", "ip", "reason", F.col("window_end").alias("date"))
 
 
 def stream_per_batch_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actions, clicks and views per 10 s arrival batch, address and 100 s window, as the stateless jobs see them."""
     counts = P.click_view_counts(_arrivals(spark, tables_dir), WindowSpec(100), keys=["batch_start"])
     return counts.select("batch_start", "ip", "window_start", "events", "clicks", "views")
 

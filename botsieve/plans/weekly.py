@@ -20,6 +20,7 @@ DAY_SECONDS = 86_400
 
 
 def weekly_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shared events table mapped to actions."""
     return actions_from_events(table(spark, tables_dir, "events"))
 
 

@@ -14,40 +14,49 @@ FIVE_MINUTES = WindowSpec(300)
 
 
 def ip_window_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every address's 300 s profile: counts, sorted distinct categories, their number and the click/view ratio."""
     return P.ip_profiles(actions_table(spark, tables_dir), FIVE_MINUTES)
 
 
 def window_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actions per address and 300 s window."""
     return P.window_event_counts(actions_table(spark, tables_dir), FIVE_MINUTES).drop("window_end")
 
 
 def category_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits per address, 300 s window and category; a NULL category is a row with 0 hits."""
     return P.category_hit_counts(actions_table(spark, tables_dir), FIVE_MINUTES).drop("window_end")
 
 
 def busiest_category_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hit count of each address-window's most-hit category."""
     return P.busiest_category_hits(actions_table(spark, tables_dir), FIVE_MINUTES).drop("window_end")
 
 
 def busiest_category_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each address-window's most-hit category (ties to the smallest), its hits and how many categories tie."""
     return P.busiest_category_detail(actions_table(spark, tables_dir), FIVE_MINUTES)
 
 
 def action_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Separate click and view counts per address and 300 s window, no zero rows."""
     return P.action_type_counts(actions_table(spark, tables_dir), FIVE_MINUTES).drop("window_end")
 
 
 def click_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks and views per address and 300 s window, zero where none."""
     return P.click_view_counts(actions_table(spark, tables_dir), FIVE_MINUTES).select(
         "ip", "window_start", "clicks", "views"
     )
 
 
 def category_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted distinct categories per address and 300 s window, and how many."""
     return P.category_sets(actions_table(spark, tables_dir), FIVE_MINUTES).drop("window_end")
 
 
 def click_view_left_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click counts with their view counts per address-window; click-only windows kept with NULL views."""
     return P.click_view_join(actions_table(spark, tables_dir), FIVE_MINUTES).drop("window_end")
 
 
@@ -57,6 +66,7 @@ def sliding_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_view_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actions whose type is exactly view."""
     return P.type_filter(actions_table(spark, tables_dir), "view")
 
 

@@ -18,11 +18,14 @@ CATEGORY_COUNT = 20
 
 
 def actions_from_events(events: DataFrame) -> DataFrame:
+    """One action per events row: epoch seconds, a category from props ``k``, an address from the user id."""
     uid = F.col("user_id")
     k = F.get_json_object("props", "$.k").cast("int")
     return events.select(
         epoch_seconds_of_ntz("ts").alias("unix_time"),
         (F.lit(FIRST_CATEGORY) + k % CATEGORY_COUNT).cast("string").alias("category_id"),
-        F.concat(F.lit("172.10."), F.expr("user_id div 255").cast("string"), F.lit("."), (uid % 255).cast("string")).alias("ip"),
+        F.concat(
+            F.lit("172.10."), F.expr("user_id div 255").cast("string"), F.lit("."), (uid % 255).cast("string")
+        ).alias("ip"),
         F.col("event_type").alias("type"),
     )
