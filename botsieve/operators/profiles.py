@@ -91,8 +91,27 @@ def ip_profiles(
 
     Columns: keys, ip, window_start, window_end, events, clicks, views,
     categories (sorted distinct non-NULL), category_count, ratio.
+
+    On a batch frame the actions are first counted per category with a
+    fixed-width hash aggregation, so only distinct (address, window, category)
+    rows reach the list-collecting aggregation.  On a stream a single stateful
+    aggregation keeps each window's counts and category set.
     """
-    grouped = _windowed(actions, window).groupBy(*keys, "ip", "window").agg(*profile_aggregates())
+    windowed = _windowed(actions, window)
+    if actions.isStreaming:
+        grouped = windowed.groupBy(*keys, "ip", "window").agg(*profile_aggregates())
+        return finish_profiles(grouped, keys, zero_views)
+    per_category = windowed.groupBy(*keys, "ip", "window", "category_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(is_click()).alias("clicks"),
+        F.count_if(is_view()).alias("views"),
+    )
+    grouped = per_category.groupBy(*keys, "ip", "window").agg(
+        F.sum("events").alias("events"),
+        F.sum("clicks").alias("clicks"),
+        F.sum("views").alias("views"),
+        F.collect_list("category_id").alias("category_set"),
+    )
     return finish_profiles(grouped, keys, zero_views)
 
 
@@ -252,17 +271,8 @@ def left_join_counts(clicks: DataFrame, views: DataFrame, on: Sequence[str] = ("
 
 def category_sets(actions: DataFrame, window: WindowSpec = DEFAULT_WINDOW, keys: Sequence[str] = ()) -> DataFrame:
     """Sorted distinct non-NULL categories per window, and how many."""
-    return (
-        _windowed(actions, window)
-        .groupBy(*keys, "ip", "window")
-        .agg(F.collect_set("category_id").alias("category_set"))
-        .select(
-            *keys,
-            "ip",
-            *_bounds(),
-            F.sort_array("category_set").alias("categories"),
-            F.size("category_set").alias("category_count"),
-        )
+    return ip_profiles(actions, window, keys).select(
+        *keys, "ip", "window_start", "window_end", "categories", "category_count"
     )
 
 
