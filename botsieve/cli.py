@@ -3,6 +3,7 @@
     python -m botsieve stream-combined SETTINGS_FILE
     python -m botsieve stream-combined --topic T --servers S --checkpoint DIR --ttl 600 --alerts TARGET
     python -m botsieve stream-combined --messages LANDING_DIR --checkpoint DIR --alerts TARGET --available-now
+    python -m botsieve report JOB --tables TABLES_DIR --out PATH     (any table-level job; see --list)
 
 With ``--servers`` the topic is read from Kafka (the spark-sql-kafka
 connector must be on the classpath); with ``--messages`` it is read from
@@ -18,6 +19,44 @@ from dataclasses import replace
 from botsieve.config import StreamSettings
 
 
+def table_jobs() -> dict:
+    """Every table-level job, ``(spark, tables_dir) -> DataFrame``, by name."""
+    import inspect
+
+    from botsieve.plans import alert_table, decoding, detection, ingest, streams, traffic, weekly, windows
+
+    jobs = {}
+    for module in (alert_table, decoding, detection, ingest, streams, traffic, weekly, windows):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ == module.__name__ and not name.startswith("_") and params == ["spark", "tables_dir"]:
+                jobs[name] = fn
+    return jobs
+
+
+def run_report(argv) -> None:
+    """``report JOB --tables DIR --out PATH``: run one table-level job and write its result."""
+    parser = argparse.ArgumentParser(prog="botsieve report")
+    parser.add_argument("job", nargs="?")
+    parser.add_argument("--tables")
+    parser.add_argument("--out")
+    parser.add_argument("--format", default="parquet")
+    parser.add_argument("--list", action="store_true")
+    args = parser.parse_args(argv)
+    jobs = table_jobs()
+    if args.list or not args.job:
+        print("\n".join(sorted(jobs)))
+        return
+    if args.job not in jobs:
+        parser.error(f"unknown job {args.job!r}; see --list")
+    if not args.tables or not args.out:
+        parser.error("--tables and --out are required")
+    from botsieve.session import build_session
+
+    spark = build_session(f"botsieve-{args.job}")
+    jobs[args.job](spark, args.tables).write.mode("overwrite").format(args.format).save(args.out)
+
+
 def parse_args(argv=None) -> tuple[str, StreamSettings, argparse.Namespace]:
     """Job name and settings from the command line, a settings file filling what is not given."""
     parser = argparse.ArgumentParser(prog="botsieve")
@@ -81,7 +120,13 @@ def start(spark, job: str, settings: StreamSettings, messages: str | None = None
 
 
 def main(argv=None) -> None:
-    """Start the chosen detector and block until it stops."""
+    """Start the chosen detector and block until it stops, or run one table-level report."""
+    import sys
+
+    argv = sys.argv[1:] if argv is None else argv
+    if argv and argv[0] == "report":
+        run_report(argv[1:])
+        return
     from botsieve.session import build_session
 
     job, settings, args = parse_args(argv)

@@ -38,3 +38,21 @@ def test_start_over_landed_messages(spark, scratch):
     start(spark, "stream-combined", settings, messages=f"{landing}/*", available_now=True).awaitTermination()
     rows = read_alert_folder(spark, os.path.join(scratch, "alerts")).collect()
     assert [(r["ip"], int(r["datets"].timestamp()), r["ttl_seconds"]) for r in rows] == [("bot", 900, 600)]
+
+
+def test_report_jobs_listed(capsys):
+    from botsieve.cli import run_report, table_jobs
+
+    jobs = table_jobs()
+    assert {"batch_combined_alerts", "active_alerts", "weekly_combined_alerts", "stream_combined_alerts"} <= set(jobs)
+    assert "late_events" not in jobs and "drain_combined_stream" not in jobs
+    run_report(["--list"])
+    assert "top_ips_per_hour" in capsys.readouterr().out.split()
+
+
+def test_report_writes_result(spark, data_dir, scratch):
+    from botsieve.cli import run_report
+
+    out = os.path.join(scratch, "weekly")
+    run_report(["weekly_combined_alerts", "--tables", f"{data_dir}/sf0.001", "--out", out])
+    assert spark.read.parquet(out).count() == 13
