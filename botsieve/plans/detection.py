@@ -11,8 +11,9 @@ from botsieve.operators import detectors as D
 from botsieve.operators import profiles as P
 from botsieve.operators import rules as R
 from botsieve.plans.common import actions_table, topic_actions
-from botsieve.plans.decoding import deduplicated_actions
-from botsieve.sources.topic import ACTION_TOPIC
+from botsieve.plans.decoding import distinct_payload_actions
+from botsieve.session import table_path
+from botsieve.sources.topic import ACTION_TOPIC, REPLAY_TOPIC, read_messages
 from botsieve.plans.decoding import DECODED_MESSAGES_CTE as _DECODED
 from botsieve.plans.windows import COUNTED_ACTIONS_CTE as _COUNTED, PROFILES_CTE as _PROFILES
 
@@ -110,7 +111,8 @@ def batch_combined_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deduplicated_combined_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The combined detector after producer resends are removed."""
-    flagged = D.detect_combined(deduplicated_actions(spark, tables_dir), COMBINED_STREAM)
+    messages = read_messages(spark, table_path(tables_dir, "ad_messages"), [ACTION_TOPIC, REPLAY_TOPIC])
+    flagged = D.detect_combined(distinct_payload_actions(messages), COMBINED_STREAM)
     return flagged.select("ip", F.col("window_start").alias("date"))
 
 
