@@ -20,6 +20,7 @@ def test_kafka_source_options():
 
 
 def test_kafka_records_become_messages(spark):
+    # a Kafka record made up for the test
     rows = [(b"k", b"{}", "adlog.actions", 3, 1_000_001, dt.datetime(2026, 11, 2, tzinfo=dt.timezone.utc), 0)]
     kafka = spark.createDataFrame(
         rows, "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"

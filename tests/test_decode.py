@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from botsieve.functions.decode import decode_text, reject_reason, strip_framing
 from botsieve.functions.timecols import alert_time_text, epoch_day
 
+# Payloads below, including the truncated, non-JSON and byte-order-mark lines, are made up for the test.
 OBJ = '{"unix_time": 1500028835, "category_id": "1000", "ip": "127.0.0.2", "type": "click"}'
 
 CASES = [

@@ -15,6 +15,7 @@ from botsieve.streaming import start_table_stream
 from fixtures import lines_frame
 
 UTC = dt.timezone.utc
+# Alert rows, files and payloads in these tests are made up for the test.
 OBJ = '{"unix_time": 5, "category_id": 1, "ip": "a", "type": "view"}'
 
 
