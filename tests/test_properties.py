@@ -77,3 +77,65 @@ def test_stream_equals_batch_on_closed_windows(spark, data_dir):
     want = sorted((r["ip"], r["window_start"]) for r in batch.collect())
     got = sorted((r["ip"], r["date"]) for r in streamed.collect())
     assert got == want and want
+
+
+# Made-up alert writes: few addresses and times so that keys, ties and replays collide.
+WRITE = st.tuples(
+    st.sampled_from(["a", "b", " a"]),
+    st.integers(0, 2),
+    st.sampled_from([None, "1", "3"]),
+    st.integers(0, 5),
+    st.sampled_from([None, 0, 60, 600]),
+)
+
+
+def _brute_state(writes, as_of=None):
+    """Last write wins per (ip, datets, reason); ties go to the write expiring last (never = NULL or 0 TTL)."""
+    best, counts = {}, {}
+    for ip, d, reason, w, ttl in writes:
+        if as_of is not None and w > as_of:
+            continue
+        key = (ip, d, reason)
+        counts[key] = counts.get(key, 0) + 1
+        never = not ttl
+        rank = (w, never, (w + ttl) if ttl else -1, -1 if ttl is None else ttl)
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, w, ttl, None if never else w + ttl)
+    return {k: (v[1], v[2], v[3], counts[k]) for k, v in best.items()}
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(WRITE, min_size=1, max_size=30), st.integers(0, 6))
+def test_alert_state_matches_brute_force(spark, writes, as_of):
+    import datetime as dt
+
+    from botsieve.operators.alert_state import active_alerts, current_state
+
+    base = dt.datetime(2026, 11, 3, tzinfo=dt.timezone.utc)
+
+    def at(minutes):
+        return base + dt.timedelta(minutes=minutes)
+
+    rows = [(ip, at(10 * d), reason, at(w), ttl) for ip, d, reason, w, ttl in writes]
+    log = spark.createDataFrame(rows, "ip string, datets timestamp, reason string, written_at timestamp, ttl_seconds int")
+
+    def seconds(ts):
+        return None if ts is None else int((ts.replace(tzinfo=dt.timezone.utc) - base).total_seconds())
+
+    got = {
+        (r["ip"], seconds(r["datets"]) // 600, r["reason"]): (
+            seconds(r["written_at"]) // 60, r["ttl_seconds"], None if r["expires_at"] is None else seconds(r["expires_at"]), r["writes"]
+        )
+        for r in current_state(log).collect()
+    }
+    minutes = [(ip, d, reason, w * 60, ttl) for ip, d, reason, w, ttl in writes]
+    want = {k: (v[0] // 60, v[1], v[2], v[3]) for k, v in _brute_state(minutes).items()}
+    assert got == want
+
+    live = {
+        (r["ip"], seconds(r["datets"]) // 600, r["reason"])
+        for r in active_alerts(log, at(as_of)).collect()
+    }
+    limit = as_of * 60
+    want_live = {k for k, v in _brute_state(minutes, limit).items() if v[2] is None or v[2] > limit}
+    assert live == want_live
