@@ -139,3 +139,56 @@ def test_alert_state_matches_brute_force(spark, writes, as_of):
     limit = as_of * 60
     want_live = {k for k, v in _brute_state(minutes, limit).items() if v[2] is None or v[2] > limit}
     assert live == want_live
+
+
+# Made-up typed actions around one window edge, with NULLs and type variants.
+TYPED = st.tuples(
+    st.one_of(st.none(), st.integers(250, 650)),
+    st.sampled_from([None, "1000", "1001", "1002", " 1000"]),
+    st.sampled_from([None, "a", "b"]),
+    st.sampled_from([None, "click", "view", "Click", "impression"]),
+)
+
+
+def _brute_detectors(rows, combined_limits, reason_limits):
+    groups = {}
+    for t, cat, ip, kind in rows:
+        if ip is None or t is None:
+            continue
+        g = groups.setdefault((ip, t - t % 300), {"n": 0, "c": 0, "v": 0, "cats": {}})
+        g["n"] += 1
+        g["c"] += kind == "click"
+        g["v"] += kind == "view"
+        if cat is not None:
+            g["cats"][cat] = g["cats"].get(cat, 0) + 1
+    max_events, max_cats, max_ratio = combined_limits
+    r_events, r_hits, r_ratio = reason_limits
+    combined, reasons = set(), set()
+    for (ip, ws), g in groups.items():
+        ratio = g["c"] / max(g["v"], 1)
+        if g["n"] > max_events or len(g["cats"]) > max_cats or ratio > max_ratio:
+            combined.add((ip, ws))
+        if g["n"] > r_events:
+            reasons.add((ip, "1", ws + 300))
+        if max(g["cats"].values(), default=0) > r_hits:
+            reasons.add((ip, "2", ws + 300))
+        if g["c"] > 0 and ratio < r_ratio:
+            reasons.add((ip, "3", ws + 300))
+    return combined, reasons
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(TYPED, min_size=1, max_size=60))
+def test_detectors_match_brute_force(spark, rows):
+    from fixtures import actions_frame
+
+    combined_rules = COMBINED_STREAM.with_(max_events=4, max_categories=2, max_ratio=1.5)
+    reason_rules = REASONS_PER_BATCH.with_(max_events=5, max_category_hits=2, ratio_limit=0.8)
+    actions = actions_frame(spark, rows)
+    got_combined = {(r["ip"], int(r["window_start"].timestamp())) for r in detect_combined(actions, combined_rules).collect()}
+    got_reasons = {
+        (r["ip"], r["reason"], int(r["window_end"].timestamp())) for r in detect_reasons(actions, reason_rules).collect()
+    }
+    want_combined, want_reasons = _brute_detectors(rows, (4, 2, 1.5), (5, 2, 0.8))
+    assert got_combined == want_combined
+    assert got_reasons == want_reasons
