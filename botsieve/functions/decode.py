@@ -93,18 +93,27 @@ def decode_text(text: Column | str) -> Column:
     return F.struct(*_fields(parsed, is_object), is_object.alias("is_object"))
 
 
-def decoded_rows(df: DataFrame, text: Column | str, keep=()) -> DataFrame:
+def decoded_rows(df: DataFrame, text: Column | str, keep=(), extra=()) -> DataFrame:
     """``keep`` columns plus the decoded fields of ``text``, parsed once per row.
 
-    The parse result leaves a generator, so filters on the decoded fields
-    stay above it instead of being pushed below and parsing the text again.
+    ``extra`` names further string fields of the payload read in the same
+    parse (NULL when absent or when the text is not an object).  The parse
+    result leaves a generator, so filters on the decoded fields stay above it
+    instead of being pushed below and parsing the text again.
     """
-    keep = list(keep)
+    keep, extra = list(keep), list(extra)
+    schema = _PARSE_SCHEMA
+    if extra:
+        schema = T.StructType(
+            ACTION_SCHEMA.fields + [T.StructField(n, T.StringType()) for n in extra] + [_PARSE_SCHEMA[_CORRUPT]]
+        )
     staged = df.select(*keep, strip_framing(text).alias("_body"))
-    parsed = staged.select(*keep, "_body", F.inline(F.array(F.struct(_parse(F.col("_body")).alias("_parsed")))))
+    parsed_col = F.from_json(F.col("_body"), schema, _PARSE_OPTIONS)
+    parsed = staged.select(*keep, "_body", F.inline(F.array(F.struct(parsed_col.alias("_parsed")))))
     p, body = F.col("_parsed"), F.col("_body")
     is_object = _is_object(p, body)
-    return parsed.select(*keep, *_fields(p, is_object), is_object.alias("is_object"))
+    extras = [F.when(is_object, p[n]).alias(n) for n in extra]
+    return parsed.select(*keep, *_fields(p, is_object), *extras, is_object.alias("is_object"))
 
 
 def reject_reason(decoded: Column) -> Column:
@@ -121,11 +130,6 @@ def reject_reason(decoded: Column) -> Column:
     )
 
 
-def payload_field(text: Column | str, name: str) -> Column:
-    """One more field of a framing-stripped payload, as text (NULL when absent, null or not an object)."""
-    return F.get_json_object(strip_framing(text), f"$.{name}")
-
-
 def payload_digest(payload: Column | str) -> Column:
     """32-byte SHA-256 digest of a payload: a fixed-width stand-in for comparing payload bytes.
 
