@@ -56,3 +56,19 @@ def test_report_writes_result(spark, data_dir, scratch):
     out = os.path.join(scratch, "weekly")
     run_report(["weekly_combined_alerts", "--tables", f"{data_dir}/sf0.001", "--out", out])
     assert spark.read.parquet(out).count() == 13
+
+
+def test_start_other_jobs(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    events = [("bot", 1000 + i, "click") for i in range(40)] + [("user", 1500, "view")]
+    _messages(spark, events, 1100).write.parquet(os.path.join(landing, "a"))
+    for job in ["stream-reasons", "per-batch-combined"]:
+        _, settings, _ = parse_args(
+            [job, "--checkpoint", os.path.join(scratch, job, "ck"), "--alerts", os.path.join(scratch, job, "alerts")]
+        )
+        start(spark, job, settings, messages=f"{landing}/*", available_now=True).awaitTermination()
+    reasons = read_alert_folder(spark, os.path.join(scratch, "stream-reasons", "alerts")).collect()
+    assert sorted((r["reason"], int(r["datets"].timestamp())) for r in reasons) == [("1", 1200), ("2", 1200)]
+    per_batch = read_alert_folder(spark, os.path.join(scratch, "per-batch-combined", "alerts")).collect()
+    # 100 s windows, no views for the bot: volume fires in [1000, 1100) only (40 actions there)
+    assert [(r["ip"], int(r["datets"].timestamp()), r["ttl_seconds"]) for r in per_batch] == [("bot", 1000, None)]
