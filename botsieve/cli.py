@@ -3,11 +3,14 @@
     python -m botsieve stream-combined SETTINGS_FILE
     python -m botsieve stream-combined --topic T --servers S --checkpoint DIR --ttl 600 --alerts TARGET
     python -m botsieve stream-combined --messages LANDING_DIR --checkpoint DIR --alerts TARGET --available-now
+    python -m botsieve stream-combined --spool SPOOL_DIR --checkpoint DIR --alerts TARGET
+    python -m botsieve per-batch-reasons --topic T --servers S --checkpoint DIR --alerts TARGET
     python -m botsieve report JOB --tables TABLES_DIR --out PATH     (any table-level job; see --list)
 
 With ``--servers`` the topic is read from Kafka (the spark-sql-kafka
 connector must be on the classpath); with ``--messages`` it is read from
-Parquet message files landed in a folder.  Alerts go to ``--alerts``, a
+Parquet message files landed in a folder; with ``--spool`` from the log files
+of a spool directory, each read once.  Alerts go to ``--alerts``, a
 Parquet folder, with write time and expiry.
 """
 
@@ -60,7 +63,7 @@ def run_report(argv) -> None:
 def parse_args(argv=None) -> tuple[str, StreamSettings, argparse.Namespace]:
     """Job name and settings from the command line, a settings file filling what is not given."""
     parser = argparse.ArgumentParser(prog="botsieve")
-    parser.add_argument("job", choices=["stream-combined", "stream-reasons", "per-batch-combined"])
+    parser.add_argument("job", choices=["stream-combined", "stream-reasons", "per-batch-combined", "per-batch-reasons"])
     parser.add_argument("settings", nargs="?", help="key=value settings file")
     parser.add_argument("--topic")
     parser.add_argument("--servers")
@@ -69,6 +72,7 @@ def parse_args(argv=None) -> tuple[str, StreamSettings, argparse.Namespace]:
     parser.add_argument("--alerts")
     parser.add_argument("--starting-offsets")
     parser.add_argument("--messages", help="folder of landed Parquet messages, instead of Kafka")
+    parser.add_argument("--spool", help="spool directory of JSON log files, instead of Kafka")
     parser.add_argument("--available-now", action="store_true", help="stop once the available input is consumed")
     args = parser.parse_args(argv)
     settings = StreamSettings.from_file(args.settings) if args.settings else StreamSettings()
@@ -88,18 +92,25 @@ def parse_args(argv=None) -> tuple[str, StreamSettings, argparse.Namespace]:
     return args.job, settings, args
 
 
-def start(spark, job: str, settings: StreamSettings, messages: str | None = None, available_now: bool = False):
-    """Start ``job`` and return its streaming query."""
+def start(spark, job: str, settings: StreamSettings, messages: str | None = None, available_now: bool = False,
+          spool: str | None = None):
+    """Start ``job`` and return its streaming query.
+
+    Actions come from ``spool`` (a directory of log files, each read once),
+    ``messages`` (landed Parquet messages) or, by default, Kafka.
+    """
     from botsieve.config import COMBINED_PER_BATCH, REASONS_PER_BATCH
-    from botsieve.operators.detectors import detect_combined
+    from botsieve.operators.detectors import detect_combined, detect_reasons
+    from botsieve.sources.spool import decode_lines, stream_spool_directory
     from botsieve.sources.topic import decode_messages, kafka_messages, stream_messages
     from botsieve.streaming import start_alert_stream, start_per_batch, stateful_combined, stateful_reasons
 
-    if messages:
-        raw = stream_messages(spark, messages, settings.topic)
+    if spool:
+        actions = decode_lines(stream_spool_directory(spark, spool), keep=())
+    elif messages:
+        actions = decode_messages(stream_messages(spark, messages, settings.topic))
     else:
-        raw = kafka_messages(spark, settings.servers, settings.topic, settings.starting_offsets)
-    actions = decode_messages(raw)
+        actions = decode_messages(kafka_messages(spark, settings.servers, settings.topic, settings.starting_offsets))
     trigger = {"availableNow": True} if available_now else None
     name = f"botsieve-{job}"
     if job == "stream-combined":
@@ -111,9 +122,14 @@ def start(spark, job: str, settings: StreamSettings, messages: str | None = None
         return start_alert_stream(alerts, settings.alert_table, settings.checkpoint_dir, None,
                                   query_name=name, trigger=trigger)
 
-    def detect(batch):
-        flagged = detect_combined(batch, COMBINED_PER_BATCH)
-        return flagged.select("ip", flagged["window_start"].alias("datets"))
+    if job == "per-batch-reasons":
+        def detect(batch):
+            fired = detect_reasons(batch, REASONS_PER_BATCH)
+            return fired.select("ip", "reason", fired["window_end"].alias("datets"))
+    else:
+        def detect(batch):
+            flagged = detect_combined(batch, COMBINED_PER_BATCH)
+            return flagged.select("ip", flagged["window_start"].alias("datets"))
 
     return start_per_batch(actions, detect, settings.alert_table, settings.checkpoint_dir,
                            query_name=name, trigger=trigger)
@@ -131,7 +147,7 @@ def main(argv=None) -> None:
 
     job, settings, args = parse_args(argv)
     spark = build_session(f"botsieve-{job}")
-    start(spark, job, settings, args.messages, args.available_now).awaitTermination()
+    start(spark, job, settings, args.messages, args.available_now, args.spool).awaitTermination()
 
 
 if __name__ == "__main__":

@@ -72,3 +72,24 @@ def test_start_other_jobs(spark, scratch):
     per_batch = read_alert_folder(spark, os.path.join(scratch, "per-batch-combined", "alerts")).collect()
     # 100 s windows, no views for the bot: volume fires in [1000, 1100) only (40 actions there)
     assert [(r["ip"], int(r["datets"].timestamp()), r["ttl_seconds"]) for r in per_batch] == [("bot", 1000, None)]
+
+
+def test_spool_directory_and_per_batch_reasons(spark, scratch):
+    from test_streaming import _spool_file
+
+    spool = os.path.join(scratch, "spool")
+    os.makedirs(spool)
+    _spool_file(spool, "log-0.json", [("bot", 1000 + i) for i in range(40)] + [("user", 1500)], 1_700_000_000)
+    _, settings, _ = parse_args(
+        ["stream-combined", "--checkpoint", os.path.join(scratch, "ck"), "--alerts", os.path.join(scratch, "alerts")]
+    )
+    start(spark, "stream-combined", settings, available_now=True, spool=spool).awaitTermination()
+    rows = read_alert_folder(spark, os.path.join(scratch, "alerts")).collect()
+    assert [(r["ip"], int(r["datets"].timestamp()), r["ttl_seconds"]) for r in rows] == [("bot", 900, 600)]
+    _, settings, _ = parse_args(
+        ["per-batch-reasons", "--checkpoint", os.path.join(scratch, "ck2"), "--alerts", os.path.join(scratch, "reasons")]
+    )
+    start(spark, "per-batch-reasons", settings, available_now=True, spool=spool).awaitTermination()
+    fired = read_alert_folder(spark, os.path.join(scratch, "reasons")).collect()
+    # 40 views in one category: busiest category above 6 and volume above 35; no clicks
+    assert sorted((r["ip"], r["reason"], int(r["datets"].timestamp())) for r in fired) == [("bot", "1", 1200), ("bot", "2", 1200)]
