@@ -11,6 +11,7 @@ from botsieve.llm.decontamination import find_benchmark_leaks
 from botsieve.llm.near_duplicates import near_duplicates
 from botsieve.llm.pieces import encode_documents
 from botsieve.llm.quality_classifier import fit_quality, score_quality
+from botsieve.llm.repeated_strings import remove_repeated_strings
 from botsieve.llm.repetition_rules import judge_repetition
 from botsieve.llm.secrets import scan_secrets
 from botsieve.llm.sentence_spans import remove_repeated_passages
@@ -70,6 +71,12 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     return remove_repeated_passages(read(spark, tables_dir))
 
 
+def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without its 400-byte strings that occur elsewhere too."""
+    found = remove_repeated_strings(read(spark, tables_dir))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with personal data replaced by surrogates."""
     return replace_personal_data(read(spark, tables_dir), key="corpus surrogates")
