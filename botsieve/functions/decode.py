@@ -26,9 +26,6 @@ ACTION_SCHEMA = T.StructType(
 
 ACTION_FIELDS = [f.name for f in ACTION_SCHEMA.fields]
 
-_CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(ACTION_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
-
 # White space trimmed from both ends of a payload before the framing is cut.
 _WHITE_SPACE = " \t\n\r\f\u000b"
 
@@ -58,25 +55,18 @@ def is_framed(text: Column | str) -> Column:
     return t.startswith("[") | t.endswith(",") | t.endswith("]")
 
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-
-
-def _parse(body: Column) -> Column:
-    return F.from_json(body, _PARSE_SCHEMA, _PARSE_OPTIONS)
+def _parse(body: Column, schema: T.StructType = ACTION_SCHEMA) -> Column:
+    """``body`` parsed as the one element of an array, so that text after an object is not overlooked."""
+    array = F.concat(F.lit("["), body, F.lit("]"))
+    return F.from_json(array, T.ArrayType(schema), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
 
 
-def _is_object(parsed: Column, body: Column) -> Column:
-    # Only records Spark flags as corrupt (malformed, or a field of the wrong
-    # JSON type) are parsed a second time, to tell the two apart.
-    return (
-        F.when(parsed.isNull(), F.lit(False))
-        .when(parsed[_CORRUPT].isNull(), F.lit(True))
-        .otherwise(F.json_object_keys(body).isNotNull())
-    )
+def _is_object(parsed: Column) -> Column:
+    return F.coalesce((F.size(parsed) == 1) & parsed[0].isNotNull(), F.lit(False))
 
 
 def _fields(parsed: Column, is_object: Column) -> list[Column]:
-    return [F.when(is_object, parsed[name]).alias(name) for name in ACTION_FIELDS]
+    return [F.when(is_object, parsed[0][name]).alias(name) for name in ACTION_FIELDS]
 
 
 def decode_text(text: Column | str) -> Column:
@@ -87,9 +77,8 @@ def decode_text(text: Column | str) -> Column:
     ``is_object`` (the framing-stripped text is a JSON object).  Text that is
     not a JSON object yields NULL in all four action fields; it never fails.
     """
-    body = strip_framing(text)
-    parsed = _parse(body)
-    is_object = _is_object(parsed, body)
+    parsed = _parse(strip_framing(text))
+    is_object = _is_object(parsed)
     return F.struct(*_fields(parsed, is_object), is_object.alias("is_object"))
 
 
@@ -102,17 +91,12 @@ def decoded_rows(df: DataFrame, text: Column | str, keep=(), extra=()) -> DataFr
     instead of being pushed below and parsing the text again.
     """
     keep, extra = list(keep), list(extra)
-    schema = _PARSE_SCHEMA
-    if extra:
-        schema = T.StructType(
-            ACTION_SCHEMA.fields + [T.StructField(n, T.StringType()) for n in extra] + [_PARSE_SCHEMA[_CORRUPT]]
-        )
-    staged = df.select(*keep, strip_framing(text).alias("_body"))
-    parsed_col = F.from_json(F.col("_body"), schema, _PARSE_OPTIONS)
-    parsed = staged.select(*keep, "_body", F.inline(F.array(F.struct(parsed_col.alias("_parsed")))))
-    p, body = F.col("_parsed"), F.col("_body")
-    is_object = _is_object(p, body)
-    extras = [F.when(is_object, p[n]).alias(n) for n in extra]
+    schema = T.StructType(ACTION_SCHEMA.fields + [T.StructField(n, T.StringType()) for n in extra])
+    staged = df.select(*keep, _parse(strip_framing(text), schema).alias("_parsed"))
+    parsed = staged.select(*keep, F.inline(F.array(F.struct("_parsed"))))
+    p = F.col("_parsed")
+    is_object = _is_object(p)
+    extras = [F.when(is_object, p[0][n]).alias(n) for n in extra]
     return parsed.select(*keep, *_fields(p, is_object), *extras, is_object.alias("is_object"))
 
 

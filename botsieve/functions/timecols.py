@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
+# Event times count from year 1 to year 9999; others are taken as missing.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
 
 def _ntz_epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -22,9 +25,15 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def valid_seconds(seconds: Column | str) -> Column:
+    """Epoch seconds, NULL when no calendar date has them."""
+    s = _c(seconds)
+    return F.when(s.between(FIRST_SECOND, LAST_SECOND), s)
+
+
 def epoch_to_timestamp(seconds: Column | str) -> Column:
-    """Epoch seconds to a timestamp (an instant; no string round trip)."""
-    return F.timestamp_seconds(_c(seconds))
+    """Epoch seconds to a timestamp (an instant; no string round trip); NULL when out of range."""
+    return F.timestamp_seconds(valid_seconds(seconds))
 
 
 def epoch_floor(seconds: Column | str, unit: int) -> Column:
@@ -34,8 +43,8 @@ def epoch_floor(seconds: Column | str, unit: int) -> Column:
 
 
 def epoch_day(seconds: Column | str) -> Column:
-    """UTC calendar date of epoch seconds."""
-    return F.date_from_unix_date(F.floor(_c(seconds) / SECONDS_PER_DAY).cast("int"))
+    """UTC calendar date of epoch seconds; NULL when out of range."""
+    return F.date_from_unix_date(F.floor(valid_seconds(seconds) / SECONDS_PER_DAY).cast("int"))
 
 
 def micros_floor(ts: Column | str, unit_seconds: int) -> Column:

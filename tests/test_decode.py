@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from botsieve.functions.decode import decode_text, reject_reason, strip_framing
-from botsieve.functions.timecols import alert_time_text, epoch_day
+from botsieve.functions.decode import decode_text, decoded_rows, reject_reason, strip_framing
+from botsieve.functions.timecols import alert_time_text, epoch_day, epoch_to_timestamp
 
 # Payloads below, including the truncated, non-JSON and byte-order-mark lines, are made up for the test.
 OBJ = '{"unix_time": 1500028835, "category_id": "1000", "ip": "127.0.0.2", "type": "click"}'
@@ -80,3 +80,13 @@ def test_fail_fast_and_typed_records(spark):
     typed = as_typed_records(strict_actions(split_strict(good))).first()
     assert typed.asDict() == {"sType": "click", "ip": "127.0.0.2", "time": 1500028835, "category_id": "1000",
                               "dt": __import__("datetime").date(2017, 7, 14)}
+
+
+def test_only_one_whole_object_is_an_action(spark):
+    good = '{"unix_time": 1, "category_id": 2, "ip": "a", "type": "view"}'
+    # made-up faults: text after the object, a second object, a stray brace, single quotes, a time beyond any date
+    texts = [good, good + " xyz", good + good, good + "}", good.replace('"', "'"), good.replace("1,", "10000000000000000,")]
+    rows = decoded_rows(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string"), "t", ["i"])
+    rows = rows.withColumn("ts", epoch_to_timestamp("unix_time")).withColumn("dt", epoch_day("unix_time")).orderBy("i").collect()
+    assert [r["is_object"] for r in rows] == [True, False, False, False, False, True]
+    assert [r["ts"] is None for r in rows] == [False, True, True, True, True, True] and rows[5]["dt"] is None
