@@ -62,6 +62,6 @@ def start_per_batch(
     written with no TTL by default, as the stateless jobs wrote them.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_alert_batch(detect(batch), target, batch_id, ttl_seconds=ttl_seconds, time_col=time_col)
+        write_alert_batch(detect(batch), target, batch_id, ttl_seconds=ttl_seconds, time_col=time_col, job=checkpoint)
 
     return start_batches(actions, handle, checkpoint, trigger_seconds, query_name, trigger)
