@@ -103,3 +103,32 @@ def test_relay_stream_keeps_lines(spark, scratch):
     start_table_stream(records, out, os.path.join(scratch, "ck"), trigger={"availableNow": True}).awaitTermination()
     got = sorted(bytes(r["payload"]).decode() for r in spark.read.parquet(out).collect())
     assert got == sorted(text.splitlines())
+
+
+def test_jobs_share_an_alert_table(spark, scratch):
+    target = os.path.join(scratch, "alerts")
+    alerts = spark.createDataFrame([("a", dt.datetime(2026, 1, 1)), ("b", dt.datetime(2026, 1, 1))], "ip string, date timestamp")
+    for job in ("s3://ck/one", "s3://ck/two"):
+        write_alert_batch(alerts.where("ip = 'a'" if job.endswith("one") else "ip = 'b'"), target, 0, job=job)
+    write_alert_batch(alerts.where("ip = 'a'"), target, 0, job="s3://ck/one")
+    assert sorted(r["ip"] for r in read_alert_folder(spark, target).collect()) == ["a", "b"]
+    write_alert_batch(alerts.where("false"), target, 0, job="s3://ck/one")
+    assert [r["ip"] for r in read_alert_folder(spark, target).collect()] == ["b"]
+
+
+def test_relay_and_commit_repeat_safely(spark, scratch):
+    from botsieve.operators.offsets import commit_after, commits_in_force
+    from botsieve.plans.ingest import relay_pending
+
+    lines = lines_frame(spark, ["[{}", "{}]"], "a.json")
+    files = spark.createDataFrame([("a.json", None, 1, False), ("empty.json", None, 0, False)],
+                                  "file_name string, arrived_at timestamp, size_bytes bigint, done boolean")
+    for run in ("first", "again"):
+        done = relay_pending(lines, files, f"{scratch}/topic", f"{scratch}/{run}")
+        assert done.where("done").count() == 2
+    assert spark.read.parquet(f"{scratch}/topic").count() == 2
+    read = spark.createDataFrame([("t", 0, 5), ("t", 0, 6), ("t", 1, 2)], "topic string, topic_partition int, msg_offset bigint")
+    stored = []
+    commit_after(read, "g", f"{scratch}/commits", lambda batch: stored.append(batch.count()))
+    found = commits_in_force(spark.read.parquet(f"{scratch}/commits")).collect()
+    assert stored == [3] and sorted(r["committed_offset"] for r in found) == [3, 7]
