@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from botsieve.config import CombinedRules, ReasonRules
 from botsieve.operators import rules as R
-from botsieve.operators.profiles import ip_profiles, window_counts
+from botsieve.operators.profiles import window_counts
 
 
 def combined_rule_columns(rules: CombinedRules) -> dict[str, Column]:
@@ -39,15 +39,11 @@ def flag_profiles(profiles: DataFrame, rules: CombinedRules) -> DataFrame:
 def detect_combined(actions: DataFrame, rules: CombinedRules, keys: Sequence[str] = ()) -> DataFrame:
     """Flagged (keys, ip, window): keys, ip, window_start, window_end.
 
-    On a batch frame: :func:`window_counts`, two fixed-width hash aggregations
-    (no per-group sets), then a filter.  On a stream: one stateful aggregation
-    whose state is the window's counts and category set, so each window costs
-    one state store entry until the watermark closes it.  Both give the same rows.
+    :func:`window_counts`, two fixed-width hash aggregations, then a filter.  A
+    stream keeps both in its state store until the watermark closes the window,
+    so no state row grows with the categories a client sends.
     """
-    if actions.isStreaming:
-        counts = ip_profiles(actions, rules.window, keys, rules.zero_views)
-    else:
-        counts = window_counts(actions, rules.window, keys, rules.zero_views)
+    counts = window_counts(actions, rules.window, keys, rules.zero_views)
     return flag_profiles(counts, rules).select(*keys, "ip", "window_start", "window_end")
 
 
