@@ -1,45 +1,30 @@
-"""Small action sets built for the tests.
-
-The three detector sets reproduce the shape of the original suite's inputs:
-every action at one instant, addresses 172.10.0.x, JSON lines with a numeric
-category and a trailing comma on all lines but the last.
-"""
+"""Small action sets made up for the tests."""
 
 from __future__ import annotations
 
 import json
 
-INSTANT = 1541583667  # 2018-11-07 09:41:07 UTC
-
-# (x, [(category, type, count), ...]) per address 172.10.0.x
-DATA = [
-    (116, [(c, "view", 1) for c in range(1001, 1013) if c != 1006] + [(1005, "view", 5), (1006, "click", 1)]),
-    (117, [(c, "view", 1) for c in range(1001, 1012)] + [(1005, "view", 1)]),
-    (119, [(1003, "view", 3), (1005, "view", 2), (1009, "view", 2), (1011, "view", 1),
-           (1003, "click", 1), (1006, "click", 1), (1009, "click", 1)]),
-]
-DATA2 = [
-    (116, [(1005, "click", 6), (1005, "view", 1)]),
-    (117, [(1005, "click", 7)]),
-    (118, [(1005, "click", 2), (1005, "view", 8)]),
-]
-DATA3 = [
-    (116, [(1005, "click", 12), (1005, "view", 5)]),
-    (117, [(1005, "click", 32)]),
-    (118, [(1005, "view", 15)]),
-]
-
-
-def json_lines(dataset, unix_time: int = INSTANT) -> list[str]:
-    """The dataset as log lines: one object each, a comma after all but the last."""
-    objs = []
-    for x, parts in dataset:
-        for category, kind, count in parts:
-            for _ in range(count):
-                objs.append({"unix_time": unix_time, "category_id": category, "ip": f"172.10.0.{x}", "type": kind})
-    lines = [json.dumps(o) + "," for o in objs]
-    lines[-1] = lines[-1][:-1]
-    return lines
+INSTANT = 1_790_000_123
+
+# Addresses named for what they do: (category, type, count) of their actions, all at one instant.
+TRAFFIC = {
+    "calm": [(1000, "view", 2)],
+    "wide": [(c, "view", 1) for c in range(1000, 1011)],
+    "volume": [(c, "view", 4) for c in range(1000, 1008)],
+    "busy": [(c, "view", 4) for c in range(1000, 1010)],
+    "repeat": [(1003, "view", 7)],
+    "clicker": [(c, "click", 1) for c in range(1000, 1006)],
+    "bot": [(1001, "click", 36), (1001, "view", 1)],
+}
+
+
+def json_lines(traffic=TRAFFIC) -> list[str]:
+    """The traffic as log lines: one object each, a comma after all but the last."""
+    objs = [
+        {"ip": ip, "type": kind, "category_id": category, "unix_time": INSTANT}
+        for ip, parts in traffic.items() for category, kind, count in parts for _ in range(count)
+    ]
+    return [json.dumps(o) + "," for o in objs[:-1]] + [json.dumps(objs[-1])]
 
 
 def lines_frame(spark, lines: list[str], file_name: str = "test.json"):

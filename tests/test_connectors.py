@@ -40,9 +40,9 @@ def test_relay_records_as_kafka_rows(spark):
 
 
 def test_cassandra_options():
-    assert cassandra_write_options("lab1.fraud", 600) == {
-        "keyspace": "lab1", "table": "fraud", "spark.cassandra.output.ttl": "600"
+    assert cassandra_write_options("ads.alerts", 600) == {
+        "keyspace": "ads", "table": "alerts", "spark.cassandra.output.ttl": "600"
     }
-    assert cassandra_write_options("lab1.fraud") == {"keyspace": "lab1", "table": "fraud"}
+    assert cassandra_write_options("ads.alerts") == {"keyspace": "ads", "table": "alerts"}
     with pytest.raises(ValueError):
-        cassandra_write_options("fraud")
+        cassandra_write_options("alerts")

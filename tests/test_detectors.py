@@ -1,4 +1,4 @@
-"""The three detectors on the original suite's datasets, and every threshold at its edge."""
+"""The three detectors on made-up traffic, and every threshold at its edge."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,51 +6,31 @@ from pyspark.sql import functions as F
 from botsieve.config import COMBINED_PER_BATCH, COMBINED_STREAM, REASONS_PER_BATCH, CombinedRules, ReasonRules, WindowSpec
 from botsieve.operators.detectors import detect_combined, detect_reasons
 from botsieve.sources.spool import decode_lines
-from fixtures import DATA, DATA2, DATA3, INSTANT, actions_frame, json_lines, lines_frame
+from fixtures import INSTANT, actions_frame, json_lines, lines_frame
 
 
-def _actions(spark, dataset):
-    return decode_lines(lines_frame(spark, json_lines(dataset)))
+def _actions(spark):
+    return decode_lines(lines_frame(spark, json_lines()))
 
 
-def _ips(df):
-    return sorted(int(r["ip"].rsplit(".", 1)[1]) for r in df.collect())
+def test_combined_presets(spark):
+    # a clicker without views is flagged only where no views count as one
+    assert _ips_named(detect_combined(_actions(spark), COMBINED_STREAM)) == ["bot", "busy", "clicker", "volume", "wide"]
+    assert _ips_named(detect_combined(_actions(spark), COMBINED_PER_BATCH)) == ["bot", "busy", "volume", "wide"]
 
 
-@pytest.mark.parametrize("dataset,expected", [(DATA, [116, 117]), (DATA2, [116, 117]), (DATA3, [117])])
-def test_stateful_preset(spark, dataset, expected):
-    flagged = detect_combined(_actions(spark, dataset), COMBINED_STREAM)
-    assert _ips(flagged) == expected
-
-
-@pytest.mark.parametrize("dataset,expected", [(DATA, [116, 117]), (DATA2, [116]), (DATA3, [117])])
-def test_per_batch_preset(spark, dataset, expected):
-    flagged = detect_combined(_actions(spark, dataset), COMBINED_PER_BATCH)
-    assert _ips(flagged) == expected
-
-
-@pytest.mark.parametrize(
-    "dataset,expected",
-    [
-        (DATA, [(116, "3"), (119, "3")]),
-        (DATA2, [(116, "2"), (116, "3"), (117, "2"), (117, "3"), (118, "2"), (118, "3")]),
-        (DATA3, [(116, "2"), (116, "3"), (117, "2"), (118, "2")]),
-    ],
-)
-def test_reason_preset(spark, dataset, expected):
-    fired = detect_reasons(_actions(spark, dataset), REASONS_PER_BATCH)
-    got = sorted((int(r["ip"].rsplit(".", 1)[1]), r["reason"]) for r in fired.collect())
-    assert got == expected
+def test_reason_preset(spark):
+    fired = detect_reasons(_actions(spark), REASONS_PER_BATCH)
+    assert sorted((r["ip"], r["reason"]) for r in fired.collect()) == [
+        ("bot", "1"), ("bot", "2"), ("busy", "1"), ("clicker", "3"), ("repeat", "2")]
 
 
 def test_windows_and_dates(spark):
-    fired = detect_reasons(_actions(spark, DATA), REASONS_PER_BATCH).collect()
-    assert {int(r["window_end"].timestamp()) for r in fired} == {1541583600 + 300}
+    fired = detect_reasons(_actions(spark), REASONS_PER_BATCH).collect()
+    assert {int(r["window_end"].timestamp()) for r in fired} == {INSTANT - INSTANT % 300 + 300}
     date_mode = REASONS_PER_BATCH.with_(window=WindowSpec(300, mode="date"))
-    fired = detect_reasons(_actions(spark, DATA), date_mode).collect()
-    assert {int(r["window_start"].timestamp()) for r in fired} == {1541548800}
-    flagged = detect_combined(_actions(spark, DATA2), COMBINED_PER_BATCH).collect()
-    assert {int(r["window_start"].timestamp()) for r in flagged} == {1541583600}
+    fired = detect_reasons(_actions(spark), date_mode).collect()
+    assert {int(r["window_start"].timestamp()) for r in fired} == {INSTANT - INSTANT % 86_400}
 
 
 def _rows(ip, n, category=lambda i: "1000", kind=lambda i: "view"):

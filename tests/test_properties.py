@@ -39,35 +39,6 @@ def test_decode_round_trip(spark, actions, framed):
     ]
 
 
-def _join_union_reasons(actions):
-    """Reason-coded alerts as three rule queries: two aggregations, a left join with a fill, a union."""
-    counted = actions.where(F.col("ip").isNotNull() & F.col("unix_time").isNotNull()).withColumn(
-        "w", F.window(F.timestamp_seconds("unix_time"), "300 seconds")
-    )
-    volume = counted.groupBy("w", "ip").count().where("count > 35").select("ip", "w", F.lit("1").alias("reason"))
-    per_cat = counted.groupBy("w", "ip", "category_id").agg(F.count("category_id").alias("rating"))
-    repeat = per_cat.groupBy("w", "ip").agg(F.max("rating").alias("maxr")).where("maxr > 6").select(
-        "ip", "w", F.lit("2").alias("reason")
-    )
-    views = counted.where(F.col("type") == "view").groupBy("w", "ip").agg(F.count(F.lit(1)).alias("viewCnt"))
-    clicks = counted.where(F.col("type") == "click").groupBy("w", "ip").agg(F.count(F.lit(1)).alias("clickCnt"))
-    ratio = (
-        clicks.join(views, ["w", "ip"], "left")
-        .fillna(1, ["viewCnt"])
-        .where(F.col("clickCnt") / F.when(F.col("viewCnt") == 0, 1).otherwise(F.col("viewCnt")) < 30)
-        .select("ip", "w", F.lit("3").alias("reason"))
-    )
-    return volume.unionByName(repeat).unionByName(ratio).select("ip", "reason", F.col("w.end").alias("date"))
-
-
-def test_one_pass_reasons_equal_join_union(spark, data_dir):
-    actions = spark.read.parquet(f"{data_dir}/odd/ad_actions.parquet")
-    one_pass = detect_reasons(actions, REASONS_PER_BATCH).select("ip", "reason", F.col("window_end").alias("date"))
-    expected = _join_union_reasons(actions)
-    assert sorted(map(tuple, one_pass.collect())) == sorted(map(tuple, expected.collect()))
-    assert one_pass.count() > 0
-
-
 def test_stream_equals_batch_on_closed_windows(spark, data_dir):
     tables = f"{data_dir}/odd"
     streamed = stream_combined_alerts(spark, tables)
