@@ -22,6 +22,8 @@ PATTERNS = {
     "id": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "name": rf"(?<!\p{{L}})(?:{_FEMALE}|{_MALE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
 }
+# What every entity has a part of; texts without it skip the patterns above.
+_HINT = rf"[0-9@]|(?:{_FEMALE}|{_MALE})\.? \p{{Lu}}"
 # Given names by gender and script, and syllables that family names are built from.
 NAMES = {
     "male latin": "Adam Bruno Carl David Emil Felix Georg Hugo Ivan Jonas Karl Leo Martin Noel Oscar Paul",
@@ -117,9 +119,10 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     """
     pattern = "|".join(f"(?:{p})" for p in PATTERNS.values()).replace(r"([ -]?)\d{4}\1\d{4}\1", r"(?:\d{8}|[ -]\d{4}[ -]\d{4}[ -])")
     text = F.col(text_col)
+    has_data = F.coalesce(text.rlike(_HINT) & text.rlike(pattern), F.lit(False))
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     row = "_row_key"
-    holding = docs.where(text.rlike(pattern)).withColumn(row, F.xxhash64(text))
+    holding = docs.where(has_data).withColumn(row, F.xxhash64(text))
     entities = saved(holding.select(row, F.explode(F.array_distinct(found)).alias("entity")).distinct(), "found")
     surrogates = surrogate_table(entities.select("entity"), key)
     of_row = (entities.join(surrogates, "entity").groupBy(row)
@@ -127,4 +130,4 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     between = F.split(text, pattern, -1)
     replaced = F.array_join(F.zip_with(between, found, lambda a, e: F.concat(a, F.coalesce(F.element_at("_surrogates", e), F.lit("")))), "")
     return (holding.join(of_row, row).withColumn(text_col, replaced).select(*docs.columns)
-            .union(docs.where(~F.coalesce(text.rlike(pattern), F.lit(False)))))
+            .union(docs.where(~has_data)))
