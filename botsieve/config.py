@@ -120,10 +120,15 @@ class StreamSettings:
 
     @classmethod
     def from_file(cls, path: str) -> "StreamSettings":
+        """Read a settings file as :meth:`from_text` does."""
+        with open(path, encoding="utf-8") as fh:
+            return cls.from_text(fh.read())
+
+    @classmethod
+    def from_text(cls, text: str) -> "StreamSettings":
         """Read ``key=value`` settings (topic, servers, checkpointDir, ttl, tableName)."""
         parser = configparser.ConfigParser()
-        with open(path, encoding="utf-8") as fh:
-            parser.read_string("[settings]\n" + fh.read())
+        parser.read_string("[settings]\n" + text)
         s = parser["settings"]
         return cls(
             topic=s.get("topic", cls.topic),

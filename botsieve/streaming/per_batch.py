@@ -54,14 +54,16 @@ def start_per_batch(
     time_col: str = "datets",
     query_name: str | None = None,
     trigger: dict | None = None,
+    job: str | None = None,
 ) -> StreamingQuery:
     """Run ``detect`` on every micro-batch of ``actions`` and append its alerts to ``target``.
 
     ``detect`` maps a batch of typed actions to alerts with ``ip`` and
     ``time_col`` (and ``reason`` for reason-coded detectors).  Alerts are
-    written with no TTL by default, as the stateless jobs wrote them.
+    written with no TTL by default, as the stateless jobs wrote them.  ``job`` names
+    the writer in a shared alert table; the checkpoint does by default.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_alert_batch(detect(batch), target, batch_id, ttl_seconds=ttl_seconds, time_col=time_col, job=checkpoint)
+        write_alert_batch(detect(batch), target, batch_id, ttl_seconds=ttl_seconds, time_col=time_col, job=job or checkpoint)
 
     return start_batches(actions, handle, checkpoint, trigger_seconds, query_name, trigger)

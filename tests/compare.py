@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["ad_messages", "ad_actions", "spool_lines", "spool_files", "fraud_alerts", "consumer_offsets", "events"]
+TABLES = ["ad_messages", "ad_actions", "ad_agent_actions", "spool_lines", "spool_files", "fraud_alerts", "consumer_offsets", "events"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
