@@ -3,7 +3,7 @@ bounded broadcasts and partial top-k limits."""
 
 import pytest
 
-from botsieve.plans import decoding, detection, ingest, traffic
+from botsieve.plans import decoding, detection, ingest, streams, traffic
 
 
 def _plan(df):
@@ -22,8 +22,7 @@ def test_topic_scan_is_pruned_and_filtered(spark, tables):
     physical = _plan(detection.batch_combined_alerts(spark, tables))
     assert "EqualTo(topic,adlog.actions)" in physical
     read = set(re.findall(r"(\w+):\w+", re.search(r"ReadSchema: struct<([^>]*)>", physical).group(1)))
-    # the message id is read only to spread a narrow scan before parsing
-    assert {"payload", "topic"} <= read <= {"payload", "topic", "topic_partition", "msg_offset"}
+    assert read == {"payload", "topic"}
     assert "SortAggregate" not in physical and "ObjectHashAggregate" not in physical
 
 
@@ -47,3 +46,10 @@ def test_top_k_limits_before_the_shuffle(spark, tables):
 def test_quality_report_has_no_expand(spark, tables):
     physical = _plan(decoding.decode_quality_by_partition(spark, tables))
     assert "Expand" not in physical and "SortAggregate" not in physical
+
+
+def test_late_events_parse_payloads_twice(spark, tables):
+    found = streams.late_events_dropped(spark, tables)
+    found.collect()
+    final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 2
