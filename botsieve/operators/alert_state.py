@@ -46,11 +46,21 @@ def current_state(log: DataFrame, as_of=None) -> DataFrame:
     """
     if as_of is not None:
         log = log.where(F.col("written_at") <= _as_of(as_of))
+    return _last_writes(log.withColumn("writes", F.lit(1)))
+
+
+def merged_state(state: DataFrame, writes: DataFrame) -> DataFrame:
+    """A state of :func:`current_state` brought up to date with new ``writes``: the state of both logs together."""
+    columns = [*ALERT_KEY, "written_at", "ttl_seconds", "writes"]
+    return _last_writes(state.select(columns).union(writes.withColumn("writes", F.lit(1)).select(columns)))
+
+
+def _last_writes(log: DataFrame) -> DataFrame:
     never = F.coalesce(F.col("ttl_seconds"), F.lit(0)) == 0
     latest = log.groupBy(*ALERT_KEY).agg(
         F.max(F.struct(F.col("written_at"), never.alias("never"), expires_at().alias("expires_at"),
                        F.col("ttl_seconds"))).alias("last"),
-        F.count(F.lit(1)).alias("writes"),
+        F.sum("writes").alias("writes"),
     )
     return latest.select(
         *ALERT_KEY, "last.written_at", "last.ttl_seconds", "last.expires_at", "writes"

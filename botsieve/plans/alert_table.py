@@ -28,8 +28,8 @@ def active_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def alert_table_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The write log collapsed to one current row per alert, with its expiry and number of writes."""
-    return A.current_state(_log(spark, tables_dir))
+    """The write log merged into a stored table of one current row per alert, with its expiry and number of writes."""
+    return merge_alert_writes(_log(spark, tables_dir), run_dir(spark, "alert_state"), batch_id=0)
 
 
 def alert_writes_replayed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,8 +116,6 @@ ALERT_TIME_TEXT_SQL = """
 SELECT ip, datets, strftime(datets AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S') AS datets_text FROM fraud_alerts
 """
 
-
-
 NEW_COMBINED_ALERTS_MERGE_SQL = _TOPIC + "," + _STATE_CTES.format(where=f"WHERE written_at <= {_AS_OF}") + f""",
 active AS (
   SELECT ip, datets FROM r
@@ -131,6 +129,22 @@ WHERE NOT EXISTS (SELECT 1 FROM active WHERE active.ip = cand.ip AND active.date
 """
 
 
+def merge_alert_writes(writes: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Bring the alert state stored in ``folder`` up to date with one batch of writes, and return it.
+
+    Every batch writes a version of its own from the version before it, so a batch that is
+    merged again gives the same state.  Batches are numbered from 0 without gaps, as
+    ``foreachBatch`` does; versions before the last two may be removed.
+    """
+    spark, version = writes.sparkSession, f"{folder.rstrip('/')}/version={batch_id}"
+    if batch_id:
+        state = A.merged_state(spark.read.parquet(f"{folder.rstrip('/')}/version={batch_id - 1}"), writes)
+    else:
+        state = A.current_state(writes)
+    state.write.mode("overwrite").parquet(version)
+    return spark.read.schema(state.schema).parquet(version)
+
+
 def insert_new_alerts(candidates: DataFrame, log: DataFrame, target: str, as_of: dt.datetime,
                       ttl_seconds: int = 600, time_col: str = "date") -> DataFrame:
     """Append to the alert table the candidates not already in force at ``as_of``, written at ``as_of``.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from botsieve.operators.alert_state import current_state
 from botsieve.operators.offsets import commits_in_force, next_commits, starting_offsets_json
-from botsieve.plans.alert_table import insert_new_alerts
+from botsieve.plans.alert_table import insert_new_alerts, merge_alert_writes
 from botsieve.plans.ingest import ingest_pending, relay_stream
 from botsieve.sinks.alerts import read_alert_folder, write_alert_batch
 from botsieve.sources.spool import stream_spool_directory
@@ -78,6 +78,17 @@ def test_ties_and_expiry(spark):
     assert state[("a", "2")] == (None, None, 1)
 
 
+def test_merged_writes_equal_the_whole_log(spark, scratch):
+    t = dt.datetime(2026, 11, 3, 11, 0, tzinfo=UTC)
+    first = _log(spark, [("a", t, None, t, 60), ("a", t, None, t, 60), ("b", t, "1", t + dt.timedelta(hours=1), 0)])
+    second = _log(spark, [("a", t, None, t, 0), ("b", t, "1", t, 600), ("c", t, None, t, None)])
+    merge_alert_writes(first, scratch, 0)
+    states = [merge_alert_writes(second, scratch, 1).collect() for _ in range(2)]
+    whole = current_state(first.union(second)).collect()
+    assert sorted(states[0], key=repr) == sorted(states[1], key=repr) == sorted(whole, key=repr)
+    assert {r["ip"]: (r["writes"], r["ttl_seconds"]) for r in whole} == {"a": (3, 0), "b": (2, 0), "c": (1, None)}
+
+
 def test_offsets(spark):
     t = dt.datetime(2026, 11, 2, tzinfo=UTC)
     commits = spark.createDataFrame(
