@@ -7,6 +7,9 @@ names after a title keep the title's gender and the name's script.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +25,6 @@ PATTERNS = {
     "id": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "name": rf"(?<!\p{{L}})(?:{_FEMALE}|{_MALE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
 }
-# What every entity has a part of; texts without it skip the patterns above.
-_HINT = rf"[0-9@]|(?:{_FEMALE}|{_MALE})\.? \p{{Lu}}"
 # Given names by gender and script, and syllables that family names are built from.
 NAMES = {
     "male latin": "Adam Bruno Carl David Emil Felix Georg Hugo Ivan Jonas Karl Leo Martin Noel Oscar Paul",
@@ -37,6 +38,11 @@ SYLLABLES = {
 }
 
 
+def _may_hold_data(text: Column) -> Column:
+    """Whether ``text`` has a digit, an at sign or a title, as every entity does; a cheap test before the patterns."""
+    return reduce(or_, [text.contains(title) for title in f"{_FEMALE}|{_MALE}".split("|")], text.rlike("[0-9@]"))
+
+
 def _kind(entity: Column) -> Column:
     kind = F.lit("name")
     for name in reversed([n for n in PATTERNS if n != "name"]):
@@ -119,7 +125,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     """
     pattern = "|".join(f"(?:{p})" for p in PATTERNS.values()).replace(r"([ -]?)\d{4}\1\d{4}\1", r"(?:\d{8}|[ -]\d{4}[ -]\d{4}[ -])")
     text = F.col(text_col)
-    has_data = F.coalesce(text.rlike(_HINT) & text.rlike(pattern), F.lit(False))
+    has_data = F.coalesce(_may_hold_data(text) & text.rlike(pattern), F.lit(False))
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     row = "_row_key"
     holding = docs.where(has_data).withColumn(row, F.xxhash64(text))
