@@ -2,7 +2,8 @@
 
 For every credential format a prefix tree of labelled examples is merged, state by state, into
 a probabilistic automaton: two states merge when the shares of what follows them differ no more
-than chance allows.  Every candidate string is then scored by its likelihood under each format.
+than chance allows.  Every string that starts and ends at a boundary, such as an equals sign, a
+slash or a full stop, is then scored by its likelihood under each format.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import math
 import random
 import re
 import string
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,26 +27,31 @@ BASE = {
 LEARNED = "format"
 KINDS = [*BASE, LEARNED]
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+BOUNDARY = re.compile(r"^|(?<=[+/_.=-])")
 _WORD = string.ascii_letters + string.digits
-# Public credential formats: fixed start, characters and length of the rest.
+_URL = _WORD + "-_"
+# Public credential formats: fixed strings, and stretches of characters with their least and greatest length.
 FORMATS = {
-    "code host token": ("ghp_", _WORD, 36),
-    "code host app token": ("ghs_", _WORD, 36),
-    "repository token": ("glpat-", _WORD, 20),
-    "package token": ("npm_", _WORD, 36),
-    "payment key": ("sk_live_", _WORD, 24),
-    "maps key": ("AIza", _WORD + "-_", 35),
-    "chat token": ("xoxb-", string.digits, 24),
-    "mail key": ("SG.", _WORD + "-_", 66),
-    "signed token": ("eyJhbGciOi", _WORD, 60),
+    "code host token": ["ghp_", (_WORD, 36, 36)],
+    "code host app token": ["ghs_", (_WORD, 36, 36)],
+    "repository token": ["glpat-", (_URL, 20, 20)],
+    "package token": ["npm_", (_WORD, 36, 36)],
+    "payment key": ["sk_live_", (_WORD, 24, 24)],
+    "maps key": ["AIza", (_URL, 35, 35)],
+    "chat token": ["xoxb-", (string.digits, 10, 13), "-", (string.digits, 10, 13), "-", (_WORD, 24, 24)],
+    "mail key": ["SG.", (_URL, 22, 22), ".", (_URL, 43, 43)],
+    "signed token": ["eyJhbGciOi", (_WORD, 10, 50), ".", (_URL, 15, 200), ".", (_URL, 43, 86)],
 }
+# A state followed by so many different characters takes any letter or digit of the kinds among them.
+FREE = 8
 SPANS = "doc_id long, n_assign long, n_access long, n_hex long, base string, spans string"
 
 
 def made_up_credentials(each: int = 150, seed: int = 7) -> dict[str, list[str]]:
-    """Labelled training strings: random ones that follow the public formats, none of them real."""
+    """Labelled training strings: random ones that follow the public formats, the first of each as short as it may be; none is real."""
     rng = random.Random(seed)
-    return {name: [start + "".join(rng.choices(chars, k=size)) for _ in range(each)] for name, (start, chars, size) in FORMATS.items()}
+    return {name: ["".join(p if isinstance(p, str) else "".join(rng.choices(p[0], k=rng.randint(p[1], p[2] if i else p[1]))) for p in parts) for i in range(each)]
+            for name, parts in FORMATS.items()}
 
 
 class Automaton:
@@ -66,11 +72,9 @@ class Automaton:
                 state = self.next[state][c]
             self.total[state] += 1
         self.slack = math.sqrt(0.5 * math.log(2 / alpha))
-        self._merge()
-        self.log = [{c: math.log(n / total) for c, n in counts.items()} for counts, total in zip(self.count, self.total)]
-        scores = [s for s in map(self.likelihood, examples) if s is not None]
-        self.least = min(scores, default=0.0) - 0.5
-        self.shortest = min(map(len, examples), default=0)
+        self.steps = {state: self._steps(state) for state in self._merge()}
+        self.shortest, self.least = min(map(len, examples), default=0), -math.inf
+        self.least = min((self._scores(e, 0, len(e))[-1] / len(e) for e in examples if e), default=0.0) - 0.5
 
     def _alike(self, a: int, b: int) -> bool:
         """Whether the shares of each next character, here and after it, differ by no more than chance."""
@@ -98,35 +102,55 @@ class Automaton:
                 else:
                     self.next[a][c] = self.next[b][c]
 
-    def _merge(self) -> None:
-        """Settle states from the start outwards: each joins the first settled state it is like, or is settled itself."""
+    def _merge(self) -> list[int]:
+        """Settle states from the start outwards: each joins the last settled state it is like, or is settled itself.
+
+        States seen a few times are like any; joined to the start, they would let a format begin with anything.
+        """
         settled = [0]
         while True:
             found = next(((s, c, t) for s in settled for c, t in self.next[s].items() if t not in settled), None)
             if not found:
-                return
+                return settled
             state, c, other = found
-            match = next((s for s in settled if self._alike(s, other)), None)
+            match = next((s for s in reversed(settled) if self._alike(s, other)), None)
             if match is None:
                 settled.append(other)
             else:
                 self.next[state][c] = match
                 self._fold(match, other)
 
-    def likelihood(self, text: str) -> float | None:
-        """Mean log-likelihood of a character; None where the automaton has no way on."""
-        state, total = 0, 0.0
-        for c in text:
-            step = self.log[state].get(c)
+    def _steps(self, state: int) -> dict[str, tuple[float, int]]:
+        """Log-likelihood and next state of each character that may follow."""
+        counts, total = self.count[state], self.total[state]
+        steps = {c: (math.log(n / total), self.next[state][c]) for c, n in counts.items()}
+        if len(counts) >= FREE:
+            usual = Counter(self.next[state][c] for c in counts).most_common(1)[0][0]
+            for kind in (string.ascii_lowercase, string.ascii_uppercase, string.digits):
+                if any(c in counts for c in kind):
+                    steps = {c: (-math.log(total + 1), usual) for c in kind} | steps
+        return steps
+
+    def _scores(self, text: str, start: int, end: int) -> list[float]:
+        """Log-likelihoods of the stretches from ``start``, by length, as far as the automaton has a way on."""
+        state, total, scores = 0, 0.0, []
+        for i in range(start, end):
+            step = self.steps[state].get(text[i])
             if step is None:
-                return None
-            total += step
-            state = self.next[state][c]
-        return total / len(text)
-
-    def accepts(self, text: str) -> bool:
-        score = self.likelihood(text) if len(text) >= self.shortest else None
-        return score is not None and score >= self.least
+                break
+            total += step[0]
+            scores.append(total)
+            state = step[1]
+        return scores
+
+    def longest(self, text: str, start: int, end: int) -> int:
+        """Where the longest accepted stretch from ``start`` ends: at a boundary, not after a full stop; ``start`` if there is none."""
+        scores = self._scores(text, start, end)
+        for size in range(len(scores), max(self.shortest, 1) - 1, -1):
+            at = start + size
+            if scores[size - 1] >= self.least * size and text[at - 1] != "." and (at == end or not text[at].isalnum()):
+                return at
+        return start
 
 
 def find_spans(text: str, formats: list[Automaton]) -> list[tuple[int, int, str]]:
@@ -135,8 +159,12 @@ def find_spans(text: str, formats: list[Automaton]) -> list[tuple[int, int, str]
              for m in pattern.finditer(text) if m.end(group) - m.start(group) >= size]
     base = sorted(found)
     for m in CANDIDATE.finditer(text):
-        if any(f.accepts(m[0]) for f in formats) and not any(a < m.end() and m.start() < b for a, _, b in base):
-            found.append((m.start(), KINDS.index(LEARNED), m.end()))
+        upto = m.start()
+        for start in (m.start() + b.start() for b in BOUNDARY.finditer(m[0])):
+            end = max((f.longest(text, start, m.end()) for f in formats), default=start) if start >= upto else start
+            if end > start and not any(a < end and start < b for a, _, b in base):
+                found.append((start, KINDS.index(LEARNED), end))
+                upto = end
     return [(a, b, KINDS[k]) for a, k, b in sorted(found)]
 
 
