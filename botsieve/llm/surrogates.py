@@ -2,11 +2,13 @@
 
 The same person, number or address gets the same surrogate everywhere, and different ones get
 different surrogates.  E-mail addresses, phone, card and identity numbers keep their format;
-names after a title keep the title's gender and the name's script.
+names found after a title are replaced word by word, at their untitled mentions in the same text
+too, and keep the title's gender and the name's script.
 """
 
 from __future__ import annotations
 
+import random
 from functools import reduce
 from operator import or_
 
@@ -15,7 +17,11 @@ from pyspark.sql import functions as F
 
 from botsieve.llm.texts import saved
 
-_MALE, _FEMALE = "Mr|Herr|Monsieur|Señor|Sr|г-н", "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|г-жа"
+_MALE, _FEMALE = "Mr|Herr|Monsieur|Señor|Sr|г-н", "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Mlle|Lady|Dame|г-жа|госпожа"
+_TITLES = rf"{_FEMALE}|{_MALE}|Dr|Doctor|Prof|Professor|Sir|Lord|Rev|д-р|проф|господин"
+_INITIALS = r"(?:\p{Lu}\. ?)*"
+_WORD = r"\p{Lu}\p{L}+(?:['’-]\p{L}{2,})*|\p{Lu}['’]\p{L}{2,}(?:-\p{L}{2,})*"
+_PARTICLES = "(?:(?:von|van|der|den|de|del|della|la|le|da|di|du|dos|y|zu|bin|al) )*"
 # Java patterns by type; earlier ones win where two start at one place.
 PATTERNS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
@@ -23,7 +29,7 @@ PATTERNS = {
     "phone": r"(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\d)|(?<!\w)\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",
     "card": r"(?<!\d)\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)",
     "id": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "name": rf"(?<!\p{{L}})(?:{_FEMALE}|{_MALE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
+    "name": rf"(?<!\p{{L}})(?:(?:{_TITLES})\.? )+{_PARTICLES}{_INITIALS}(?:{_WORD})(?: {_PARTICLES}{_INITIALS}(?:{_WORD}))*",
 }
 # Given names by gender and script, and syllables that family names are built from.
 NAMES = {
@@ -40,7 +46,7 @@ SYLLABLES = {
 
 def _may_hold_data(text: Column) -> Column:
     """Whether ``text`` has a digit, an at sign or a title, as every entity does; a cheap test before the patterns."""
-    return reduce(or_, [text.contains(title) for title in f"{_FEMALE}|{_MALE}".split("|")], text.rlike("[0-9@]"))
+    return reduce(or_, [text.contains(title) for title in _TITLES.split("|")], text.rlike("[0-9@]"))
 
 
 def _kind(entity: Column) -> Column:
@@ -51,9 +57,8 @@ def _kind(entity: Column) -> Column:
 
 
 def _identity(kind: Column, entity: Column) -> Column:
-    """What two spellings of one entity share: digits of numbers, lower-case letters of the rest, no title."""
-    return (F.when(kind.isin("phone", "card", "id"), F.regexp_replace(entity, r"\D", ""))
-            .when(kind == "name", F.lower(F.regexp_replace(entity, r"^\S+ ", ""))).otherwise(F.lower(entity)))
+    """What two spellings of one entity share: digits of numbers, lower-case letters of the rest."""
+    return (F.when(kind.isin("phone", "card", "id"), F.regexp_replace(entity, r"\D", "")).otherwise(F.lower(entity)))
 
 
 def _picks(digest: Column, at: int, words: str) -> Column:
@@ -61,8 +66,8 @@ def _picks(digest: Column, at: int, words: str) -> Column:
     return F.element_at(F.lit(words.split()), F.conv(F.substring(digest, at, 1), 16, 10).cast("int") + 1)
 
 
-def _candidate(kind: Column, identity: Column, gender: Column, digest: Column, attempt: int) -> Column:
-    """The surrogate's identity: digits, an address, or a name, all lower case."""
+def _candidate(kind: Column, identity: Column, role: Column, digest: Column, attempt: int) -> Column:
+    """The surrogate's identity: digits, an address, or a word of a name, all lower case."""
     letters, digits = F.translate(digest, "0123456789", "ghijkmnpqr"), F.translate(digest, "abcdef", "246813")
     spelled = F.array_join(F.transform(F.split(identity, ""), lambda c, i: (
         F.when(c.rlike("[a-z]"), F.substring(letters, i % 64 + 1, F.lit(1)))
@@ -71,14 +76,15 @@ def _candidate(kind: Column, identity: Column, gender: Column, digest: Column, a
     names = F.lit(None).cast("string")
     for script, letters_of in (("latin", None), ("cyrillic", r"\p{IsCyrillic}")):
         family = F.concat(*(_picks(digest, 10 + i, SYLLABLES[script]) for i in range(3 + attempt // 2)))
-        given = F.when(gender == "female", _picks(digest, 1, NAMES[f"female {script}"])).otherwise(_picks(digest, 1, NAMES[f"male {script}"]))
-        name = F.lower(F.when(identity.contains(" "), F.concat_ws(" ", given, family)).otherwise(family))
+        given = F.when(role == "given female", _picks(digest, 1, NAMES[f"female {script}"])).otherwise(_picks(digest, 1, NAMES[f"male {script}"]))
+        longer = [_picks(digest, 30 + i, SYLLABLES[script]) for i in range(attempt)]
+        name = F.lower(F.when(role == "only", family).otherwise(F.concat(given, *longer)))
         names = name if letters_of is None else F.when(identity.rlike(letters_of), name).otherwise(names)
     return F.when(kind == "ip", octets).when(kind == "name", names).otherwise(spelled)
 
 
 def _rendered(kind: Column, entity: Column, surrogate: Column) -> Column:
-    """The surrogate in the entity's own format: digits in their places, letters in their case, titles kept."""
+    """The surrogate in the entity's own format: digits in their places, letters in their case."""
     def digit(c: Column, i: Column) -> Column:
         before = F.length(F.regexp_replace(F.substring(entity, F.lit(1), i + 1), r"\D", ""))
         return F.when(c.rlike(r"\d"), F.substring(surrogate, before, F.lit(1))).otherwise(c)
@@ -89,25 +95,50 @@ def _rendered(kind: Column, entity: Column, surrogate: Column) -> Column:
 
     chars = F.split(entity, "")
     return (F.when(kind.isin("phone", "card", "id"), F.array_join(F.transform(chars, digit), ""))
-            .when(kind == "email", F.array_join(F.transform(chars, letter), ""))
-            .when(kind == "name", F.concat(F.regexp_extract(entity, r"^\S+ ", 0), F.initcap(surrogate))).otherwise(surrogate))
+            .when(kind == "email", F.array_join(F.transform(chars, letter), "")).otherwise(surrogate))
+
+
+def _name_words(name: Column) -> Column:
+    """The words of a name after its titles, in lower case, each with its role: given, with the title's gender, or only a family name."""
+    titles = rf"^(?:(?:{_TITLES})\.? )+"
+    words = F.regexp_extract_all(F.regexp_replace(name, titles, ""), F.lit(_WORD), F.lit(0))
+    given = F.when(name.rlike(rf"^(?:(?:{_TITLES})\.? )*(?:{_FEMALE})\.? "), "given female").otherwise("given male")
+    return F.transform(words, lambda w, i: F.struct(F.lower(w).alias("entity"), F.when(i < F.size(words) - 1, given).otherwise("only").alias("role")))
+
+
+def _renamed(text: Column, surrogates: Column, key: str) -> Column:
+    """``text`` with the words that have surrogates replaced, and other letters for the initials before them."""
+    own, other = "", ""
+    for first, last in ("AZ", "ÀÖ", "ØÞ", "АЯ"):
+        letters = [chr(c) for c in range(ord(first), ord(last) + 1)]
+        random.Random(f"{key} {first}").shuffle(letters)
+        own, other = own + "".join(letters), other + "".join(letters[1:] + letters[:1])
+    pattern = rf"(?<!\p{{L}}){_INITIALS}(?:{_WORD})"
+
+    def word(token: Column) -> Column:
+        initials = F.regexp_extract(token, rf"^{_INITIALS}", 0)
+        plain = F.substring(token, F.length(initials) + 1, F.length(token))
+        new = F.element_at(surrogates, F.lower(plain))
+        return F.when(new.isNull(), token).otherwise(F.concat(F.translate(initials, own, other), F.when(plain == F.upper(plain), F.upper(new)).otherwise(F.initcap(new))))
+
+    tokens = F.concat(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.array(F.lit("")))
+    return F.array_join(F.zip_with(F.split(text, pattern, -1), tokens, lambda a, t: F.concat(a, word(t))), "")
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
-    """``entity, surrogate`` for each distinct value of the column ``entity``.
+    """``entity, surrogate`` for each distinct value of the column ``entity``; ``role`` says how a word of a name is used.
 
     A surrogate that another entity has, or that is itself an entity of the corpus, is drawn
     again with the next attempt until all differ.
     """
-    known = saved(entities.where("entity is not null").distinct().withColumn("kind", _kind(F.col("entity")))
-                  .withColumn("identity", _identity(F.col("kind"), F.col("entity")))
-                  .withColumn("gender", F.when(F.col("entity").rlike(rf"^(?:{_FEMALE})\.? "), "female").otherwise("male")), "entities")
-    waiting = known.groupBy("kind", "identity").agg(F.min("gender").alias("gender"))
+    known = saved(entities.where("entity is not null").groupBy("entity").agg(F.min("role").alias("role")).withColumn("kind", _kind(F.col("entity")))
+                  .withColumn("identity", _identity(F.col("kind"), F.col("entity"))), "entities")
+    waiting = known.groupBy("kind", "identity").agg(F.min("role").alias("role"))
     originals = waiting.select("kind", F.col("identity").alias("candidate"))
     settled, attempt = None, 0
     while settled is None or not waiting.isEmpty():
         digest = F.sha2(F.concat_ws("\n", F.lit(key), "kind", "identity", F.lit(str(attempt))), 256)
-        drawn = saved(waiting.withColumn("candidate", _candidate(F.col("kind"), F.col("identity"), F.col("gender"), digest, attempt)), "drawn")
+        drawn = saved(waiting.withColumn("candidate", _candidate(F.col("kind"), F.col("identity"), F.col("role"), digest, attempt)), "drawn")
         taken = originals if settled is None else originals.union(settled.select("kind", "candidate"))
         winners = drawn.groupBy("kind", "candidate").agg(F.min("identity").alias("identity")).join(taken, ["kind", "candidate"], "left_anti")
         settled = saved(winners if settled is None else settled.unionByName(winners), "settled")
@@ -126,14 +157,17 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     pattern = "|".join(f"(?:{p})" for p in PATTERNS.values()).replace(r"([ -]?)\d{4}\1\d{4}\1", r"(?:\d{8}|[ -]\d{4}[ -]\d{4}[ -])")
     text = F.col(text_col)
     has_data = F.coalesce(_may_hold_data(text) & text.rlike(pattern), F.lit(False))
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    numbers = pattern[:pattern.index(f"|(?:{PATTERNS['name']})")]
+    found, names = (F.regexp_extract_all(text, F.lit(p), F.lit(0)) for p in (numbers, PATTERNS["name"]))
     row = "_row_key"
     holding = docs.where(has_data).withColumn(row, F.xxhash64(text))
-    entities = saved(holding.select(row, F.explode(F.array_distinct(found)).alias("entity")).distinct(), "found")
-    surrogates = surrogate_table(entities.select("entity"), key)
+    each = F.concat(F.transform(found, lambda e: F.struct(e.alias("entity"), F.lit("").alias("role"))), F.flatten(F.transform(names, _name_words)))
+    entities = saved(holding.select(row, F.explode(F.array_distinct(each)).alias("e")).select(row, "e.*").distinct(), "found")
+    surrogates = surrogate_table(entities.select("entity", "role"), key)
     of_row = (entities.join(surrogates, "entity").groupBy(row)
-              .agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("_surrogates")))
-    between = F.split(text, pattern, -1)
+              .agg(F.map_from_entries(F.collect_set(F.struct("entity", "surrogate"))).alias("_surrogates"), F.max(F.col("role") != "").alias("_named")))
+    between = F.split(text, numbers, -1)
+    between = F.when(F.col("_named"), F.transform(between, lambda a: _renamed(a, F.col("_surrogates"), key))).otherwise(between)
     replaced = F.array_join(F.zip_with(between, found, lambda a, e: F.concat(a, F.coalesce(F.element_at("_surrogates", e), F.lit("")))), "")
     return (holding.join(of_row, row).withColumn(text_col, replaced).select(*docs.columns)
             .union(docs.where(~has_data)))
