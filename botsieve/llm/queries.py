@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from botsieve.llm.decontamination import find_benchmark_leaks
 from botsieve.llm.near_duplicates import near_duplicates
+from botsieve.llm.packing import cut_documents, pack_pieces
+from botsieve.llm.periodic_runs import find_periodic_runs
 from botsieve.llm.pieces import encode_documents
 from botsieve.llm.quality_classifier import fit_quality, score_quality
 from botsieve.llm.repeated_strings import remove_repeated_strings
@@ -17,6 +19,7 @@ from botsieve.llm.secrets import scan_secrets
 from botsieve.llm.sentence_spans import remove_repeated_passages
 from botsieve.llm.sharding import assign_shards
 from botsieve.llm.surrogates import replace_personal_data
+from botsieve.llm.token_alignment import align_tokens, count_links
 from botsieve.session import table_path
 
 SHARDS = [f"shard-{i:04d}" for i in range(256)]
@@ -27,9 +30,9 @@ def read(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataF
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def model_file() -> str:
-    """The piece model of the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+def model_file(name: str = "piece_bpe_32k.model") -> str:
+    """A tokenizer's file, by default the piece model, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,3 +88,28 @@ def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with its place and the edits between them."""
     return find_benchmark_leaks(read(spark, tables_dir), read(spark, tables_dir, "benchmark"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How often and where each text gets stuck on a phrase: the longest such run, and digests of all and of the text without them."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length, (-r.start).alias("before"), (-r.period).alias("shorter"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return find_periodic_runs(docs).withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.before")).alias("start"), "longest.length",
+        (-F.col("longest.shorter")).alias("period"), F.expr("1000 * longest.length div -longest.shorter").alias("exponent_milli"),
+        F.sha2(F.encode(F.array_join(lines, ""), "UTF-8"), 256).alias("runs_sha256"),
+        F.sha2(F.encode("collapsed", "UTF-8"), 256).alias("collapsed_sha256"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document's tokens go in training sequences of 4096."""
+    pieces = cut_documents(read(spark, tables_dir), model_file("word_bpe_49k.json"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the tokens of two vocabularies match in every document, and how usual its links are in the corpus."""
+    aligned = align_tokens(read(spark, tables_dir), model_file("byte_bpe_50k.json"), model_file())
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.encode("groups", "UTF-8"), 256)).otherwise("")
+    found = count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
