@@ -9,21 +9,28 @@ from typing import Any
 
 import numpy as np
 
-MOST_BYTES = 96 << 20
+MOST_BYTES = 160 << 20
 
 
 class Remembered(dict):
-    """What ``fn`` gives for the keys seen lately; long ones are worked out anew each time."""
+    """What ``fn`` gives for the keys seen lately; long ones are worked out anew each time.
+
+    Once half of the bytes are used up, the keys held so far turn old.  Old ones that come up again are
+    kept, the others go when the next half is full, so rare keys don't push out frequent ones.
+    """
 
     def __init__(self, fn: Callable[[Any], Any], most_bytes: int = MOST_BYTES):
         super().__init__()
-        self.fn, self.most_bytes, self.held = fn, most_bytes, 0
+        self.fn, self.half, self.held, self.old = fn, most_bytes // 2, 0, {}
 
     def __missing__(self, key: Any) -> Any:
-        value = self.fn(key)
+        value = self.old.get(key)
+        if value is None:
+            value = self.fn(key)
         size = 100 + sum(map(getsizeof, (key, value, *(value if isinstance(value, tuple) else ()))))
-        if size <= self.most_bytes // 1000:
-            if self.held + size > self.most_bytes:
+        if size <= self.half // 1000:
+            if self.held + size > self.half:
+                self.old = dict(self)
                 self.clear()
                 self.held = 0
             self.held += size
