@@ -9,22 +9,19 @@ until both end together, and the new shift holds from there.
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.llm.texts import by_id, map_texts, saved
-from botsieve.llm.token_caches import Remembered, packed, tokenizer
 
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<int>"
-SPACE = "▁"
-# the white space at which byte-level tokenizers part a text
-BLANKS = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# how byte-level tokenizers part a text before they merge bytes
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MOST_LINKS = 64
 
 
@@ -32,21 +29,24 @@ def shared_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
     """How many tokens of each list lie before every byte at which tokens of both end; the lists end at the same byte."""
     cuts_a: list[int] = []
     cuts_b: list[int] = []
+    size, a, b = len(a), [*a, -1], [*b, -2]  # no stretch reaches past the lists
     i = j = 0
-    while i < len(a):
-        start, step = i, 1
-        while a[i:i + step] == b[j:j + step] and i < len(a):
-            i, j, step = i + step, j + step, 2 * step
+    while i < size:
+        start, step = i, 4
+        while a[i:i + step] == b[j:j + step]:
+            i += step
+            j += step
+            step *= 2
         while step > 1:  # the difference lies within the last step
             step //= 2
-            if a[i:i + step] == b[j:j + step] and i < len(a):
-                i, j = i + step, j + step
-        i, j = min(i, len(a)), min(j, len(b))
+            if a[i:i + step] == b[j:j + step]:
+                i += step
+                j += step
         if i > start:
             cuts_a.extend(range(start + 1, i + 1))
             cuts_b.extend(range(j - i + start + 1, j + 1))
-        if i == len(a):
-            break
+            if i == size:
+                break
         end_a, end_b = a[i], b[j]
         while end_a != end_b:
             if end_a < end_b:
@@ -55,59 +55,53 @@ def shared_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
             else:
                 j += 1
                 end_b = b[j]
-        i, j = i + 1, j + 1
+        i += 1
+        j += 1
         cuts_a.append(i)
         cuts_b.append(j)
     return cuts_a, cuts_b
 
 
-def _parts(pieces: list[str]) -> Callable[[str], list[str]]:
-    """Cut a text that starts with a blank before white space, where neither tokenizer joins what the cut parts."""
-    if any(SPACE in p.lstrip(SPACE) for p in pieces):
-        return lambda text: [text]
-    joined = {c for p in pieces for c in p}
-    apart = "".join(c for c in map(chr, range(0x3001)) if re.match(f"[{BLANKS}]", c) and (c == " " or c not in joined))
-    rest = f"[{BLANKS}]+[^{apart}]*"
-    return re.compile(f"{rest}(?:(?<=[{BLANKS}]){rest})*").findall
+def byte_level(definition: str) -> tuple[tiktoken.Encoding, list[bytes]]:
+    """An encoder of ordinary text for a byte-level tokenizer's JSON text, and the bytes of each of its ids.
+
+    Its ids must be in merge order, as that is how the encoder ranks merges.
+    """
+    parts = json.loads(definition)
+    vocab, merges = parts["model"]["vocab"], parts["model"]["merges"]
+    merged = [vocab["".join(m.split(" ") if isinstance(m, str) else m)] for m in merges]
+    if parts["normalizer"] or parts["pre_tokenizer"]["type"] != "ByteLevel" or merged != sorted(merged):
+        raise ValueError("the first tokenizer must be byte-level, with ids in merge order")
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes written as they are, the others from U+0100 on
+    letters = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*plain}))}
+    special = {t["id"] for t in parts["added_tokens"]}
+    ranks = {bytes(map(letters.__getitem__, token)): i for token, i in vocab.items() if i not in special}
+    data = [b""] * (max(vocab.values()) + 1)
+    for token, i in ranks.items():
+        data[i] = token
+    return tiktoken.Encoding("byte level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={}), data
 
 
 class Pair:
-    """Both tokenizers with the bytes of their tokens; texts are tokenised in parts that neither joins."""
+    """Both tokenizers with the bytes of their tokens."""
 
     def __init__(self, definition: str, model: bytes):
         import sentencepiece
 
-        self.a, self.b = tokenizer(definition), sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.a.encode_special_tokens = True  # their names in a text are ordinary text
-        self.blank = self.b.piece_to_id(SPACE)
-        letters = _byte_letters()
-        special = {t["id"]: t["content"].encode() for t in json.loads(definition)["added_tokens"]}
-        self.bytes_a = [special.get(i) or bytes(map(letters.__getitem__, self.a.id_to_token(i))) for i in range(self.a.get_vocab_size())]
+        self.a, self.bytes_a = byte_level(definition)
+        self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
+        self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.sizes_a, self.sizes_b = (np.array(list(map(len, t))) for t in (self.bytes_a, self.bytes_b))
-        self.parts = _parts([p for p in pieces if len(p) > 1])
-        self.both = Remembered(self._both)
         # what an id looks like in a printed group, followed by what comes after it there
         self.printed = [b"%d%s" % (i, mark) for marks, n in ((b",|", len(self.bytes_a)), (b",;", len(pieces))) for mark in (marks[:1], marks[1:]) for i in range(n)]
 
-    def _both(self, part: str) -> tuple[bytes, bytes, bool]:
-        """Packed ids of both for one part, and whether their bytes are the part's own."""
-        a = self.a.encode(part, add_special_tokens=False).ids
-        # the library puts a blank before every text, which only parts that start with one have
-        b = [self.blank] if part == " " else self.b.encode(part[1:]) if part[0] == " " else self.b.encode(part)[1:]
-        return packed(a), packed(b), self._bytes(a, b) == (part.encode(),) * 2
-
-    def _bytes(self, a: list[int], b: list[int]) -> tuple[bytes, bytes]:
-        return b"".join(map(self.bytes_a.__getitem__, a)), b"".join(map(self.bytes_b.__getitem__, b))
-
     def tokens(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of both for a blank and the text; none for an empty text or one that either doesn't keep byte by byte."""
         if text:
-            *ids, kept = zip(*map(self.both.__getitem__, self.parts(" " + text)))
-            a, b = (np.frombuffer(b"".join(x), dtype="<u4").astype(np.int64) for x in ids)
-            if all(kept) or self._bytes(a.tolist(), b.tolist()) == (f" {text}".encode(),) * 2:
-                return a, b
+            a, b = self.a.encode_ordinary(f" {text}"), self.b.encode(text)  # the piece model adds the blank itself
+            if b"".join(map(self.bytes_b.__getitem__, b)) == b"".join(map(self.bytes_a.__getitem__, a)) == f" {text}".encode():
+                return np.array(a), np.array(b)
         return (np.zeros(0, dtype=np.int64),) * 2
 
     def align(self, text: str | None) -> tuple:
@@ -145,13 +139,6 @@ def _linked(a: np.ndarray, b: np.ndarray, from_a: np.ndarray, from_b: np.ndarray
     return pairs, np.bincount(where, np.concatenate(counts)).astype(np.int32)
 
 
-def _byte_letters() -> dict[str, int]:
-    """The letter that byte-level vocabularies write for each byte: printable ones as they are, the others from U+0100 on."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 @lru_cache(maxsize=1)
 def _pair(definition: str, model: bytes) -> Pair:
     return Pair(definition, model)

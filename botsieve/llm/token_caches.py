@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import lru_cache
 from sys import getsizeof
-from typing import Any
 
 import numpy as np
 
@@ -19,15 +18,15 @@ class Remembered(dict):
     kept, the others go when the next half is full, so rare keys don't push out frequent ones.
     """
 
-    def __init__(self, fn: Callable[[Any], Any], most_bytes: int = MOST_BYTES):
+    def __init__(self, fn: Callable[[bytes], bytes], most_bytes: int = MOST_BYTES):
         super().__init__()
         self.fn, self.half, self.held, self.old = fn, most_bytes // 2, 0, {}
 
-    def __missing__(self, key: Any) -> Any:
+    def __missing__(self, key: bytes) -> bytes:
         value = self.old.get(key)
         if value is None:
             value = self.fn(key)
-        size = 100 + sum(map(getsizeof, (key, value, *(value if isinstance(value, tuple) else ()))))
+        size = 100 + getsizeof(key) + getsizeof(value)
         if size <= self.half // 1000:
             if self.held + size > self.half:
                 self.old = dict(self)
