@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +33,7 @@ MESSAGE_SCHEMA = T.StructType(
 )
 
 MESSAGE_ID = ["topic", "topic_partition", "msg_offset"]
+STARTS = "topic string, topic_partition int, first_offset long"
 
 
 def _topics(df: DataFrame, topics: Iterable[str] | str | None) -> DataFrame:
@@ -71,6 +73,38 @@ def stream_messages(
     return _topics(reader.parquet(stream_path(path)), topics)
 
 
+def starting_offsets(spark: SparkSession, path: str, start: str | dict[str, dict[int, int]], log: str) -> DataFrame | None:
+    """Where a stream over landed messages starts: ``topic, topic_partition, first_offset``; None for the beginning.
+
+    ``start`` is ``earliest``, ``latest`` (one past the last message held now) or offsets by topic and
+    partition.  The answer is stored at ``log`` when it is first asked for and stays the same from then on,
+    so that a restarted stream doesn't skip what arrived while it was down.
+    """
+    if start == "earliest":
+        return None
+    try:
+        spark.read.text(f"{log}/_SUCCESS")  # missing after a first start that broke off
+    except AnalysisException:
+        if start == "latest":
+            first = read_messages(spark, path).groupBy("topic", "topic_partition").agg((F.max("msg_offset") + 1).alias("first_offset"))
+        else:
+            rows = [(topic, partition, offset) for topic, offsets in start.items() for partition, offset in offsets.items()]
+            first = spark.createDataFrame(rows, STARTS)
+        first.coalesce(1).write.mode("overwrite").parquet(log)
+    return spark.read.schema(STARTS).parquet(log)
+
+
+def stream_from_offsets(spark: SparkSession, path: str, topics: Iterable[str] | str | None, start: str | dict[str, dict[int, int]],
+                        log: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """:func:`stream_messages` from the offsets of :func:`starting_offsets` on; partitions not named there count from their first message."""
+    messages = stream_messages(spark, path, topics, max_files_per_trigger)
+    first = starting_offsets(spark, path, start, log)
+    if first is None:
+        return messages
+    known = messages.join(F.broadcast(first), ["topic", "topic_partition"], "left")  # one row for each partition of a topic
+    return known.where(F.col("first_offset").isNull() | (F.col("msg_offset") >= F.col("first_offset"))).select(*messages.columns)
+
+
 def kafka_source_options(
     servers: str, topics: Iterable[str] | str, starting_offsets: str = "latest", **options: str
 ) -> dict[str, str]:
