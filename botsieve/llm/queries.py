@@ -77,7 +77,8 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without its 400-byte strings that occur elsewhere too."""
     found = remove_repeated_strings(read(spark, tables_dir))
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    text = F.make_valid_utf8(F.col("kept").cast("string"))  # a cut may leave half a character
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text.alias("text"))
 
 
 def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
