@@ -26,10 +26,10 @@ def table_jobs() -> dict:
     """Every table-level job, ``(spark, tables_dir) -> DataFrame``, by name."""
     import inspect
 
-    from botsieve.plans import alert_table, bots, chains, clock_faults, decoding, detection, ingest, streams, traffic, weekly, windows
+    from botsieve.plans import alert_table, bots, bursts, chains, clock_faults, decoding, detection, ingest, reach, streams, traffic, weekly, windows
 
     jobs = {}
-    for module in (alert_table, bots, chains, clock_faults, decoding, detection, ingest, streams, traffic, weekly, windows):
+    for module in (alert_table, bots, bursts, chains, clock_faults, decoding, detection, ingest, reach, streams, traffic, weekly, windows):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params == ["spark", "tables_dir"]:
