@@ -8,8 +8,8 @@ is appended to a table, whose latest version of each incident is the board.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import TYPE_CHECKING
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +18,9 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from botsieve.streaming.guarded import ALERTS, note_horizon, read_horizon, run_guarded_detector
 from botsieve.streaming.stateful import start_table_stream
 
+if TYPE_CHECKING:
+    import pandas as pd
+
 WINDOW_SECONDS = 300
 INCIDENTS = "ip string, incident_start timestamp, incident_end timestamp, windows long, events long, peak_events long"
 STATE = "first long, last long, windows long, events long, peak long"
@@ -31,6 +34,8 @@ class JoinWindows(StatefulProcessor):
         self.handle, self.current = handle, handle.getValueState("current", STATE)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        import pandas as pd  # only where the board runs
+
         windows = pd.concat(rows).sort_values("start")
         changed, now = {}, self.current.get()
         for start, events in zip(windows["start"].tolist(), windows["events"].tolist()):
