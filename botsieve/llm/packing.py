@@ -209,9 +209,11 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, en
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         cached = word_ids(shared.value)
+        texts = [(t or "").encode().split() for t in batch.column("text").to_pylist()]
+        cached.learn(set().union(*texts))
         rows = []
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-            ids = b"".join(map(cached.__getitem__, (text or "").encode().split())) + end
+        for doc_id, words in zip(batch.column("doc_id").to_pylist(), texts):
+            ids = b"".join(map(cached.__getitem__, words)) + end
             for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                 part = ids[start:start + 4 * capacity]
                 rows.append((doc_id, piece, start // 4, len(part) // 4, part))

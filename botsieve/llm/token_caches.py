@@ -9,6 +9,7 @@ from sys import getsizeof
 import numpy as np
 
 MOST_BYTES = 160 << 20
+AT_ONCE = 500
 
 
 class Remembered(dict):
@@ -26,6 +27,10 @@ class Remembered(dict):
         value = self.old.get(key)
         if value is None:
             value = self.fn(key)
+        self.keep(key, value)
+        return value
+
+    def keep(self, key: bytes, value: bytes) -> None:
         size = 100 + getsizeof(key) + getsizeof(value)
         if size <= self.half // 1000:
             if self.held + size > self.half:
@@ -34,7 +39,6 @@ class Remembered(dict):
                 self.held = 0
             self.held += size
             self[key] = value
-        return value
 
 
 @lru_cache(maxsize=2)
@@ -50,8 +54,26 @@ def packed(ids: list[int]) -> bytes:
     return np.array(ids, dtype="<u4").tobytes()
 
 
-@lru_cache(maxsize=2)
-def word_ids(definition: str) -> Remembered:
+class WordIds(Remembered):
     """Packed ids of single words, for tokenizers that drop the white space between them."""
-    model = tokenizer(definition)
-    return Remembered(lambda word: packed(model.encode(word.decode(), add_special_tokens=False).ids))
+
+    def __init__(self, definition: str):
+        self.model = tokenizer(definition)
+        super().__init__(lambda word: packed(self.model.encode(word.decode(), add_special_tokens=False).ids))
+
+    def learn(self, words: set[bytes]) -> None:
+        """Look up the unknown ones of ``words`` many at a time, which is faster than one by one."""
+        new = [w for w in words if w not in self and w not in self.old]
+        for start in range(0, len(new), AT_ONCE):
+            some = new[start:start + AT_ONCE]
+            texts = [w.decode() for w in some]
+            found = self.model.encode("\n".join(texts), add_special_tokens=False)
+            first, ends = [a for a, _ in found.offsets], np.cumsum([len(t) + 1 for t in texts])
+            ids, cuts = packed(found.ids), [0, *(4 * np.searchsorted(first, ends)).tolist()]
+            for word, a, b in zip(some, cuts, cuts[1:]):
+                self.keep(word, ids[a:b])
+
+
+@lru_cache(maxsize=2)
+def word_ids(definition: str) -> WordIds:
+    return WordIds(definition)
