@@ -65,25 +65,45 @@ def _is_object(parsed: Column) -> Column:
     return F.coalesce((F.size(parsed) == 1) & parsed[0].isNotNull(), F.lit(False))
 
 
-def _fields(parsed: Column, is_object: Column) -> list[Column]:
-    return [F.when(is_object, parsed[0][name]).alias(name) for name in ACTION_FIELDS]
+def _category(value: Column, text: Column, strict: bool) -> Column:
+    """``value``, the parsed category, with a fraction's digits as ``text`` has them (``1.50``, not ``1.5``).
+
+    With ``strict``, NULL unless a number or a string.  ``text`` is looked at again only for the few
+    values that a fraction, an object, an array or a boolean could have left.
+    """
+    written = F.regexp_extract_all(_text(text), F.lit(r'"category_id"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda n: n.try_cast("double") == value.try_cast("double"))
+    exact = F.when(value.contains("."), F.coalesce(F.try_element_at(same, F.lit(-1)), value)).otherwise(value)
+    if not strict:
+        return exact
+    kind = F.schema_of_variant(F.from_json(strip_framing(text), "category_id variant")["category_id"])
+    other = value.startswith("{") | value.startswith("[") | value.isin("true", "false")
+    return F.when(~other | (kind == "STRING"), exact)
+
+
+def _fields(parsed: Column, is_object: Column, text: Column, strict: bool) -> list[Column]:
+    values = {name: parsed[0][name] for name in ACTION_FIELDS}
+    values["category_id"] = _category(values["category_id"], text, strict)
+    return [F.when(is_object, value).alias(name) for name, value in values.items()]
 
 
-def decode_text(text: Column | str) -> Column:
+def decode_text(text: Column | str, strict: bool = False) -> Column:
     """Lenient decode of a payload into a struct.
 
     Fields: ``unix_time`` (NULL unless a JSON integer), ``category_id`` (text of
-    a number or string), ``ip``, ``type`` (strings exactly as they stand), and
-    ``is_object`` (the framing-stripped text is a JSON object).  Text that is
-    not a JSON object yields NULL in all four action fields; it never fails.
+    a number or string; of any value unless ``strict``), ``ip``, ``type`` (strings
+    exactly as they stand), and ``is_object`` (the framing-stripped text is a JSON
+    object).  Text that is not a JSON object yields NULL in all four action fields;
+    it never fails.
     """
+    text = F.col(text) if isinstance(text, str) else text
     parsed = _parse(strip_framing(text))
     is_object = _is_object(parsed)
-    return F.struct(*_fields(parsed, is_object), is_object.alias("is_object"))
+    return F.struct(*_fields(parsed, is_object, text, strict), is_object.alias("is_object"))
 
 
-def decoded_rows(df: DataFrame, text: Column | str, keep=(), extra=()) -> DataFrame:
-    """``keep`` columns plus the decoded fields of ``text``, parsed once per row.
+def decoded_rows(df: DataFrame, text: Column | str, keep=(), extra=(), strict: bool = False) -> DataFrame:
+    """``keep`` columns plus the decoded fields of ``text``, as :func:`decode_text` reads them, parsed once per row.
 
     ``extra`` names further string fields of the payload read in the same
     parse (NULL when absent or when the text is not an object).  The parse
@@ -92,16 +112,17 @@ def decoded_rows(df: DataFrame, text: Column | str, keep=(), extra=()) -> DataFr
     """
     keep, extra = list(keep), list(extra)
     schema = T.StructType(ACTION_SCHEMA.fields + [T.StructField(n, T.StringType()) for n in extra])
-    staged = df.select(*keep, _parse(strip_framing(text), schema).alias("_parsed"))
-    parsed = staged.select(*keep, F.inline(F.array(F.struct("_parsed"))))
+    source = F.col(text) if isinstance(text, str) else text
+    staged = df.select(*keep, source.alias("_text"), _parse(strip_framing(source), schema).alias("_parsed"))
+    parsed = staged.select(*keep, "_text", F.inline(F.array(F.struct("_parsed"))))
     p = F.col("_parsed")
     is_object = _is_object(p)
     extras = [F.when(is_object, p[0][n]).alias(n) for n in extra]
-    return parsed.select(*keep, *_fields(p, is_object), *extras, is_object.alias("is_object"))
+    return parsed.select(*keep, *_fields(p, is_object, F.col("_text"), strict), *extras, is_object.alias("is_object"))
 
 
 def reject_reason(decoded: Column) -> Column:
-    """The first reason a decoded payload fails the strict decoder, or NULL if valid.
+    """The first reason a payload decoded with ``strict`` is refused, or NULL if valid.
 
     Order: ``not_object``, ``bad_unix_time``, ``no_category``, ``no_ip``, ``no_type``.
     """

@@ -31,14 +31,22 @@ CASES = [
     ('{"unix_time": 5, "category_id": 1, "type": "view"}', (5, "1", None, "view", True), "no_ip"),
     ('{"unix_time": 5, "category_id": 1, "ip": " a ", "type": ""}', (5, "1", " a ", "", True), None),
     ('{"unix_time": 5, "category_id": 1, "ip": "a"}', (5, "1", "a", None, True), "no_type"),
+    ('{"unix_time": 5, "category_id": 1.50, "ip": "a", "type": "view"}', (5, "1.50", "a", "view", True), None),
+    ('{"x": {"category_id": 7.0}, "unix_time": 5, "category_id": -2e3, "ip": "a", "type": "view"}', (5, "-2e3", "a", "view", True), None),
+    ('{"unix_time": 5, "category_id": "1.5", "ip": "a", "type": "view"}', (5, "1.5", "a", "view", True), None),
+    ('{"unix_time": 5, "category_id": "true", "ip": "a", "type": "view"}', (5, "true", "a", "view", True), None),
+    ('{"unix_time": 5, "category_id": true, "ip": "a", "type": "view"}', (5, "true", "a", "view", True), "no_category"),
+    ('{"unix_time": 5, "category_id": [1], "ip": "a", "type": "view"}', (5, "[1]", "a", "view", True), "no_category"),
+    ('{"unix_time": 5, "category_id": {"a":1}, "ip": "a", "type": "view"}', (5, '{"a":1}', "a", "view", True), "no_category"),
+    ('{"unix_time": 5, "category_id": "{\\"a\\":1}", "ip": "a", "type": "view"}', (5, '{"a":1}', "a", "view", True), None),
     ('{"type": "VIEW", "ua": "x", "ip": "A:B", "unix_time": 7, "category_id": "1005"}', (7, "1005", "A:B", "VIEW", True), None),
 ]
 
 
 @pytest.mark.parametrize("text,fields,reason", CASES)
 def test_decode_case(spark, text, fields, reason):
-    df = spark.createDataFrame([(text,)], "value string").select(decode_text("value").alias("d"))
-    row = df.select("d.unix_time", "d.category_id", "d.ip", "d.type", "d.is_object", reject_reason(F.col("d"))).first()
+    df = spark.createDataFrame([(text,)], "value string").select(decode_text("value").alias("d"), decode_text("value", strict=True).alias("s"))
+    row = df.select("d.unix_time", "d.category_id", "d.ip", "d.type", "d.is_object", reject_reason(F.col("s"))).first()
     assert tuple(row[:5]) == fields
     assert row[5] == reason
 
@@ -90,3 +98,15 @@ def test_only_one_whole_object_is_an_action(spark):
     rows = rows.withColumn("ts", epoch_to_timestamp("unix_time")).withColumn("dt", epoch_day("unix_time")).orderBy("i").collect()
     assert [r["is_object"] for r in rows] == [True, False, False, False, False, True]
     assert [r["ts"] is None for r in rows] == [False, True, True, True, True, True] and rows[5]["dt"] is None
+
+
+def test_refused_messages_go_to_quarantine(spark, scratch):
+    from botsieve.plans.decoding import sort_out_messages
+    from botsieve.sources.topic import MESSAGE_SCHEMA
+
+    texts = [OBJ, "made-up junk", OBJ.replace('"1000"', "false"), OBJ]
+    messages = spark.createDataFrame([(None, bytearray(t.encode()), "t", 0, i, None, 0) for i, t in enumerate(texts)], MESSAGE_SCHEMA)
+    for _ in range(2):
+        actions, refused = sort_out_messages(messages, f"{scratch}/sorted")
+        assert sorted(r["msg_offset"] for r in actions.collect()) == [0, 3]
+        assert sorted((r["msg_offset"], r["raw"], r["reason"]) for r in refused.collect()) == [(1, texts[1], "not_object"), (2, texts[2], "no_category")]
