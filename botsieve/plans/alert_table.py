@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ from botsieve.plans.detection import TOPIC_COUNTED_CTE as _TOPIC
 # The moment the in-force queries are evaluated at.
 AS_OF = dt.datetime(2026, 11, 3, 12, 0, 0, tzinfo=dt.timezone.utc)
 
+STATE = "ip string, datets timestamp, reason string, written_at timestamp, ttl_seconds int, expires_at timestamp, writes long"
+
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "fraud_alerts")
@@ -53,8 +56,10 @@ def alert_time_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def new_combined_alerts_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Combined-detector alerts over the topic that are not already in force in the store."""
-    return A.new_alerts(batch_combined_alerts(spark, tables_dir), _log(spark, tables_dir), AS_OF)
+    """Combined-detector alerts over the topic that were not yet in force, as inserted into the alert table with a 600 s TTL."""
+    target = run_dir(spark, "new_alerts")
+    inserted = insert_new_alerts(batch_combined_alerts(spark, tables_dir), _log(spark, tables_dir), target, AS_OF)
+    return spark.read.schema(inserted.schema).parquet(target).select("ip", "datets")
 
 
 def alert_sink_with_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,20 +134,53 @@ WHERE NOT EXISTS (SELECT 1 FROM active WHERE active.ip = cand.ip AND active.date
 """
 
 
-def merge_alert_writes(writes: DataFrame, folder: str, batch_id: int) -> DataFrame:
+def _version(spark: SparkSession, folder: str, batch_id: int | None = None) -> dict[int, int | None] | None:
+    """Which batch wrote each bucket's current rows, as of ``batch_id`` or the last batch; None before any."""
+    path = f"{folder}/versions" if batch_id is None else f"{folder}/versions/version={batch_id}"
+    try:
+        rows = spark.read.schema("bucket int, batch long" + (", version long" if batch_id is None else "")).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    if batch_id is None:
+        rows = rows.where(F.col("version") == rows.agg(F.max("version")).first()[0])
+    return {r["bucket"]: r["batch"] for r in rows.collect()} or None
+
+
+def _buckets(spark: SparkSession, folder: str, version: dict[int, int | None]) -> DataFrame:
+    paths = [f"{folder}/batch={batch}/bucket={bucket}" for bucket, batch in version.items() if batch is not None]
+    return spark.read.schema(STATE).parquet(*paths) if paths else spark.createDataFrame([], STATE)
+
+
+def read_alert_state(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
+    """The state that :func:`merge_alert_writes` keeps in ``folder``, after ``batch_id`` or the last batch."""
+    return _buckets(spark, folder.rstrip("/"), _version(spark, folder.rstrip("/"), batch_id) or {})
+
+
+def merge_alert_writes(writes: DataFrame, folder: str, batch_id: int, buckets: int = 64) -> DataFrame:
     """Bring the alert state stored in ``folder`` up to date with one batch of writes, and return it.
 
-    Every batch writes a version of its own from the version before it, so a batch that is
-    merged again gives the same state.  Batches are numbered from 0 without gaps, as
-    ``foreachBatch`` does; versions before the last two may be removed.
+    Alerts lie in ``buckets`` by a hash of their key, and a batch rewrites only the buckets that it
+    writes to.  A version, one small file saying which batch wrote each bucket, appears once all of
+    them are stored, so readers never see half a batch.  Batches are numbered from 0 without gaps, as
+    ``foreachBatch`` does; merging one again changes nothing.  ``buckets`` counts for a new folder
+    only: choose it so that a bucket is a few hundred MB.
     """
-    spark, version = writes.sparkSession, f"{folder.rstrip('/')}/version={batch_id}"
-    if batch_id:
-        state = A.merged_state(spark.read.parquet(f"{folder.rstrip('/')}/version={batch_id - 1}"), writes)
-    else:
-        state = A.current_state(writes)
-    state.write.mode("overwrite").parquet(version)
-    return spark.read.schema(state.schema).parquet(version)
+    spark, folder = writes.sparkSession, folder.rstrip("/")
+    if _version(spark, folder, batch_id):
+        return read_alert_state(spark, folder, batch_id)
+    version = _version(spark, folder, batch_id - 1) if batch_id else dict.fromkeys(range(buckets))
+    if version is None:
+        raise ValueError(f"batch {batch_id - 1} has not been merged into {folder}")
+    bucket = F.pmod(F.xxhash64(*A.ALERT_KEY), F.lit(len(version))).cast("int")
+    touched = [r[0] for r in writes.select(bucket).distinct().collect()]  # as many as there are buckets at most
+    before = _buckets(spark, folder, {b: version[b] for b in touched})
+    merged = A.merged_state(before, writes).withColumn("bucket", bucket)
+    merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{folder}/batch={batch_id}")
+    rows = list((version | dict.fromkeys(touched, batch_id)).items())
+    spark.createDataFrame(rows, "bucket int, batch long").coalesce(1).write.mode("overwrite").parquet(f"{folder}/versions/version={batch_id}")
+    return read_alert_state(spark, folder, batch_id)
 
 
 def insert_new_alerts(candidates: DataFrame, log: DataFrame, target: str, as_of: dt.datetime,

@@ -3,11 +3,12 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from botsieve.operators.alert_state import current_state
 from botsieve.operators.offsets import commits_in_force, next_commits, starting_offsets_json
-from botsieve.plans.alert_table import insert_new_alerts, merge_alert_writes
+from botsieve.plans.alert_table import insert_new_alerts, merge_alert_writes, read_alert_state
 from botsieve.plans.ingest import ingest_pending, relay_stream
 from botsieve.sinks.alerts import read_alert_folder, write_alert_batch
 from botsieve.sources.spool import stream_spool_directory
@@ -89,6 +90,25 @@ def test_merged_writes_equal_the_whole_log(spark, scratch):
     assert {r["ip"]: (r["writes"], r["ttl_seconds"]) for r in whole} == {"a": (3, 0), "b": (2, 0), "c": (1, None)}
 
 
+def test_a_small_batch_rewrites_only_its_buckets(spark, scratch):
+    t = dt.datetime(2026, 11, 3, 11, 0, tzinfo=UTC)
+    first = _log(spark, [(f"a{i}", t, None, t, 60) for i in range(200)])
+    second = _log(spark, [("a7", t, None, t + dt.timedelta(hours=1), 0)])
+    merge_alert_writes(first, scratch, 0, buckets=8)
+    assert merge_alert_writes(second, scratch, 1).count() == 200
+    rewritten = [d for d in os.listdir(f"{scratch}/batch=1") if d.startswith("bucket=")]
+    assert len(rewritten) == 1 and len([d for d in os.listdir(f"{scratch}/batch=0") if d.startswith("bucket=")]) == 8
+    # a batch that stopped before its version was written stays unseen, and can be merged again
+    second.withColumn("bucket", F.lit(0)).write.partitionBy("bucket").parquet(f"{scratch}/batch=2")
+    whole = sorted(current_state(first.union(second)).collect(), key=repr)
+    assert sorted(read_alert_state(spark, scratch).collect(), key=repr) == whole
+    assert merge_alert_writes(first.where("false"), scratch, 2).count() == 200
+    merge_alert_writes(first, scratch, 0)
+    assert sorted(read_alert_state(spark, scratch).collect(), key=repr) == whole
+    with pytest.raises(ValueError, match="batch 8 has not been merged"):
+        merge_alert_writes(second, scratch, 9)
+
+
 def test_offsets(spark):
     t = dt.datetime(2026, 11, 2, tzinfo=UTC)
     commits = spark.createDataFrame(
