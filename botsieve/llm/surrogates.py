@@ -3,7 +3,8 @@
 The same person, number or address gets the same surrogate everywhere, and different ones get
 different surrogates.  E-mail addresses, phone, card and identity numbers keep their format;
 names found after a title are replaced word by word, at their untitled mentions in the same text
-too, and keep the title's gender and the name's script.
+too, and keep the name's script and the title's gender: after a title for anyone, that of a known
+given name or a name's ending, or else a name that anyone may have.
 """
 
 from __future__ import annotations
@@ -17,14 +18,17 @@ from pyspark.sql import functions as F
 
 from botsieve.llm.texts import saved
 
-_MALE, _FEMALE = "Mr|Herr|Monsieur|Señor|Sr|г-н", "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Mlle|Lady|Dame|г-жа|госпожа"
-_TITLES = rf"{_FEMALE}|{_MALE}|Dr|Doctor|Prof|Professor|Sir|Lord|Rev|д-р|проф|господин"
+_MALE = "Mr|Herr|Monsieur|Señor|Sr|Sir|Lord|г-н|господин|κύριος|Κύριος|κος"
+_FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Mlle|Lady|Dame|г-жа|госпожа|κυρία|Κυρία|κα"
+_TITLES = rf"{_FEMALE}|{_MALE}|Dr|Doctor|Prof|Professor|Rev|д-р|проф|Δρ"
 _INITIALS = r"(?:\p{Lu}\. ?)*"
 _WORD = r"\p{Lu}\p{L}+(?:['’-]\p{L}{2,})*|\p{Lu}['’]\p{L}{2,}(?:-\p{L}{2,})*"
 _PARTICLES = "(?:(?:von|van|der|den|de|del|della|la|le|da|di|du|dos|y|zu|bin|al) )*"
 # Java patterns by type; earlier ones win where two start at one place.
 PATTERNS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "ipv6": r"(?<![\w:.])(?=[\w:]*\d)[0-9A-Fa-f]{4}:(?:(?:[0-9A-Fa-f]{1,4}:){6}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){0,5}(?:(?::[0-9A-Fa-f]{1,4}){1,6}|:))(?![\w:])",
+    "iban": r"(?<!\w)[A-Z]{2}\d{2} ?[A-Z0-9]{4}(?: ?\d{4}){2,6}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "phone": r"(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\d)|(?<!\w)\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",
     "card": r"(?<!\d)\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)",
@@ -35,12 +39,23 @@ PATTERNS = {
 NAMES = {
     "male latin": "Adam Bruno Carl David Emil Felix Georg Hugo Ivan Jonas Karl Leo Martin Noel Oscar Paul",
     "female latin": "Anna Berta Clara Diana Elena Flora Greta Helen Irene Julia Karin Laura Maria Nora Olga Paula",
+    "neutral latin": "Alex Ariel Ashley Casey Charlie Dominique Jamie Jordan Kim Morgan Quinn Robin Sam Sascha Taylor Toni",
     "male cyrillic": "Антон Борис Вадим Глеб Денис Егор Захар Игорь Кирилл Лев Максим Никита Олег Павел Роман Семён",
     "female cyrillic": "Анна Белла Вера Галина Дарья Елена Жанна Зоя Ирина Клара Лидия Мария Нина Ольга Полина Раиса",
+    "male greek": "Αντώνης Βασίλης Γιάννης Γιώργος Δημήτρης Ηλίας Θανάσης Κώστας Λευτέρης Μιχάλης Νίκος Πέτρος Σπύρος Στέλιος Τάσος Χρήστος",
+    "female greek": "Αγγελική Άννα Βασιλική Γεωργία Δήμητρα Ειρήνη Ελένη Ζωή Ιωάννα Κατερίνα Μαρία Νίκη Ουρανία Παναγιώτα Σοφία Χριστίνα",
+}
+# More common given names, by which the gender is known where the title leaves it open.
+KNOWN = {
+    "male": "Ahmed Alexander Andrew Anthony Antonio Carlos Charles Christopher Daniel Edward François George Giovanni Hans Henry Jack Jacques James "
+            "Jean John Jorge José Joseph Juan Klaus Luis Marco Mark Michael Mohammed Peter Pierre Richard Robert Stephen Steven Thomas Tom Wolfgang William",
+    "female": "Alice Amanda Barbara Carmen Catherine Charlotte Chiara Christine Claire Elizabeth Emily Emma Eva Fatima Francesca Giulia Hannah Ingrid "
+              "Isabel Jane Jennifer Jessica Kate Linda Lisa Lucia Margaret Marie Mary Monika Nancy Patricia Rosa Ruth Sarah Sofia Susan Teresa Ursula Victoria",
 }
 SYLLABLES = {
     "latin": "bar den fal gor hal kel lin mar nor pel ros san tor val wen zim",
     "cyrillic": "бар ден фал гор хал кел лин мар нор пел рос сан тор вал вен зим",
+    "greek": "βαρ δεν φαλ γορ χαλ κελ λιν μαρ νορ πελ ροσ σαν τορ βαλ βεν ζιμ",
 }
 
 
@@ -58,7 +73,8 @@ def _kind(entity: Column) -> Column:
 
 def _identity(kind: Column, entity: Column) -> Column:
     """What two spellings of one entity share: digits of numbers, lower-case letters of the rest."""
-    return (F.when(kind.isin("phone", "card", "id"), F.regexp_replace(entity, r"\D", "")).otherwise(F.lower(entity)))
+    return (F.when(kind.isin("phone", "card", "id"), F.regexp_replace(entity, r"\D", ""))
+            .when(kind == "iban", F.lower(F.replace(entity, F.lit(" "), F.lit("")))).otherwise(F.lower(entity)))
 
 
 def _picks(digest: Column, at: int, words: str) -> Column:
@@ -74,13 +90,17 @@ def _candidate(kind: Column, identity: Column, role: Column, digest: Column, att
         .when(c.rlike("[0-9]"), F.substring(digits, i % 64 + 1, F.lit(1))).otherwise(c))), "")
     octets = F.concat_ws(".", *(F.conv(F.substring(digest, 2 * i + 1, 2), 16, 10) for i in range(4)))
     names = F.lit(None).cast("string")
-    for script, letters_of in (("latin", None), ("cyrillic", r"\p{IsCyrillic}")):
+    hexed = F.array_join(F.transform(F.split(identity, ""), lambda c, i: F.when(c == ":", c).otherwise(F.substring(digest, i % 64 + 1, F.lit(1)))), "")
+    for script, letters_of in (("latin", None), ("cyrillic", r"\p{IsCyrillic}"), ("greek", r"\p{IsGreek}")):
         family = F.concat(*(_picks(digest, 10 + i, SYLLABLES[script]) for i in range(3 + attempt // 2)))
         given = F.when(role == "given female", _picks(digest, 1, NAMES[f"female {script}"])).otherwise(_picks(digest, 1, NAMES[f"male {script}"]))
+        if script == "latin":
+            given = F.when(role == "given neutral", _picks(digest, 1, NAMES["neutral latin"])).otherwise(given)
         longer = [_picks(digest, 30 + i, SYLLABLES[script]) for i in range(attempt)]
         name = F.lower(F.when(role == "only", family).otherwise(F.concat(given, *longer)))
         names = name if letters_of is None else F.when(identity.rlike(letters_of), name).otherwise(names)
-    return F.when(kind == "ip", octets).when(kind == "name", names).otherwise(spelled)
+    account = F.concat(F.substring(identity, 1, 2), F.substring(spelled, 3, 40))  # the country stays
+    return F.when(kind == "ip", octets).when(kind == "ipv6", hexed).when(kind == "iban", account).when(kind == "name", names).otherwise(spelled)
 
 
 def _rendered(kind: Column, entity: Column, surrogate: Column) -> Column:
@@ -93,23 +113,37 @@ def _rendered(kind: Column, entity: Column, surrogate: Column) -> Column:
         own = F.substring(surrogate, i + 1, F.lit(1))
         return F.when(c != F.lower(c), F.upper(own)).otherwise(own)
 
+    def spaced(c: Column, i: Column) -> Column:
+        before = F.length(F.replace(F.substring(entity, F.lit(1), i + 1), F.lit(" "), F.lit("")))
+        return F.when(c == " ", c).otherwise(F.upper(F.substring(surrogate, before, F.lit(1))))
+
     chars = F.split(entity, "")
     return (F.when(kind.isin("phone", "card", "id"), F.array_join(F.transform(chars, digit), ""))
-            .when(kind == "email", F.array_join(F.transform(chars, letter), "")).otherwise(surrogate))
+            .when(kind == "iban", F.array_join(F.transform(chars, spaced), ""))
+            .when(kind.isin("email", "ipv6"), F.array_join(F.transform(chars, letter), "")).otherwise(surrogate))
+
+
+def _gender(name: Column) -> Column:
+    """The gender of a given name in lower case, by common names or by the endings that Greek and Slavic names have."""
+    known = {g: [n.lower() for n in f"{NAMES[f'{g} latin']} {KNOWN[g]}".split()] for g in ("female", "male")}
+    return (F.when(name.isin(known["female"]) | name.rlike(r"^\p{IsGreek}.*[^ςs]$|^\p{IsCyrillic}.*[ая]$"), "female")
+            .when(name.isin(known["male"]) | name.rlike(r"^[\p{IsGreek}\p{IsCyrillic}]"), "male").otherwise("neutral"))
 
 
 def _name_words(name: Column) -> Column:
-    """The words of a name after its titles, in lower case, each with its role: given, with the title's gender, or only a family name."""
+    """The words of a name after its titles, in lower case, each with its role: given, with a gender, or only a family name."""
     titles = rf"^(?:(?:{_TITLES})\.? )+"
     words = F.regexp_extract_all(F.regexp_replace(name, titles, ""), F.lit(_WORD), F.lit(0))
-    given = F.when(name.rlike(rf"^(?:(?:{_TITLES})\.? )*(?:{_FEMALE})\.? "), "given female").otherwise("given male")
-    return F.transform(words, lambda w, i: F.struct(F.lower(w).alias("entity"), F.when(i < F.size(words) - 1, given).otherwise("only").alias("role")))
+    female, male = (name.rlike(rf"^(?:(?:{_TITLES})\.? )*(?:{titled})\.? ") for titled in (_FEMALE, _MALE))
+    gender = F.when(female, "female").when(male, "male").otherwise(_gender(F.lower(F.get(words, F.lit(0)))))
+    return F.transform(words, lambda w, i: F.struct(
+        F.lower(w).alias("entity"), F.when(i < F.size(words) - 1, F.concat(F.lit("given "), gender)).otherwise("only").alias("role")))
 
 
 def _renamed(text: Column, surrogates: Column, key: str) -> Column:
     """``text`` with the words that have surrogates replaced, and other letters for the initials before them."""
     own, other = "", ""
-    for first, last in ("AZ", "ÀÖ", "ØÞ", "АЯ"):
+    for first, last in ("AZ", "ÀÖ", "ØÞ", "АЯ", "ΑΡ", "ΣΩ"):
         letters = [chr(c) for c in range(ord(first), ord(last) + 1)]
         random.Random(f"{key} {first}").shuffle(letters)
         own, other = own + "".join(letters), other + "".join(letters[1:] + letters[:1])
@@ -152,22 +186,24 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     """``docs`` with the personal data in ``text_col`` replaced; all other columns and rows stay.
 
     ``key`` decides the surrogates: one key gives one mapping on every run over the same corpus.
-    Null texts stay null.  Only rows with personal data are shuffled.
+    Null texts stay null.  Only rows with personal data are shuffled.  Other columns may have any
+    names, and repeated rows stay repeated.
     """
     pattern = "|".join(f"(?:{p})" for p in PATTERNS.values()).replace(r"([ -]?)\d{4}\1\d{4}\1", r"(?:\d{8}|[ -]\d{4}[ -]\d{4}[ -])")
     text = F.col(text_col)
     has_data = F.coalesce(_may_hold_data(text) & text.rlike(pattern), F.lit(False))
     numbers = pattern[:pattern.index(f"|(?:{PATTERNS['name']})")]
     found, names = (F.regexp_extract_all(text, F.lit(p), F.lit(0)) for p in (numbers, PATTERNS["name"]))
-    row = "_row_key"
+    own = "_" * (1 + max(map(len, docs.columns)))  # longer than any name that ``docs`` has
+    row, table, named = f"{own}row", f"{own}surrogates", f"{own}named"
     holding = docs.where(has_data).withColumn(row, F.xxhash64(text))
     each = F.concat(F.transform(found, lambda e: F.struct(e.alias("entity"), F.lit("").alias("role"))), F.flatten(F.transform(names, _name_words)))
     entities = saved(holding.select(row, F.explode(F.array_distinct(each)).alias("e")).select(row, "e.*").distinct(), "found")
     surrogates = surrogate_table(entities.select("entity", "role"), key)
     of_row = (entities.join(surrogates, "entity").groupBy(row)
-              .agg(F.map_from_entries(F.collect_set(F.struct("entity", "surrogate"))).alias("_surrogates"), F.max(F.col("role") != "").alias("_named")))
+              .agg(F.map_from_entries(F.collect_set(F.struct("entity", "surrogate"))).alias(table), F.max(F.col("role") != "").alias(named)))
     between = F.split(text, numbers, -1)
-    between = F.when(F.col("_named"), F.transform(between, lambda a: _renamed(a, F.col("_surrogates"), key))).otherwise(between)
-    replaced = F.array_join(F.zip_with(between, found, lambda a, e: F.concat(a, F.coalesce(F.element_at("_surrogates", e), F.lit("")))), "")
+    between = F.when(F.col(named), F.transform(between, lambda a: _renamed(a, F.col(table), key))).otherwise(between)
+    replaced = F.array_join(F.zip_with(between, found, lambda a, e: F.concat(a, F.coalesce(F.element_at(table, e), F.lit("")))), "")
     return (holding.join(of_row, row).withColumn(text_col, replaced).select(*docs.columns)
             .union(docs.where(~has_data)))
