@@ -20,6 +20,7 @@ from botsieve.llm.texts import by_id, filter_texts, map_texts, prefix_hashes, sp
 
 Q = 16
 BLOCK_BYTES = 8_000_000
+STRETCH = 400
 _BITS = 22
 LEAKS = "doc_id long, item_id long, start long, end long, edits long"
 
@@ -40,8 +41,8 @@ def edits_allowed(size: int, rate: float) -> int:
     return max(0, min(int(rate * size), (size - Q) // Q))
 
 
-def align(item: bytes, region: bytes, offset: int, width: int, budget: int) -> tuple[int, int] | None:
-    """Fewest edits that turn ``item`` into a part of ``region``, and where that part ends.
+def align(item: bytes, region: bytes, offset: int, width: int, budget: int) -> tuple[int, int, int] | None:
+    """Fewest edits that turn ``item`` into a part of ``region``, and where that part starts and ends.
 
     Only diagonals from ``offset`` to ``offset + width`` count.  None when over ``budget``.
     """
@@ -49,26 +50,38 @@ def align(item: bytes, region: bytes, offset: int, width: int, budget: int) -> t
     values = np.frombuffer(region, dtype=np.uint8)[offset:offset + len(target)] if offset >= 0 else np.frombuffer(region, dtype=np.uint8)[:len(target) + offset]
     target[max(0, -offset):max(0, -offset) + len(values)] = values
     steps = np.arange(width + 1)
-    row = np.zeros(width + 1, dtype=np.int64)
+    row, start = np.zeros(width + 1, dtype=np.int64), offset + steps
     for i, byte in enumerate(item):
         fresh = row + (target[i:i + width + 1] != byte)
+        skipped = np.append(row[1:] + 1 < fresh[:-1], False)  # a byte of the item that the region lacks
         fresh[:-1] = np.minimum(fresh[:-1], row[1:] + 1)
-        row = np.minimum.accumulate(fresh - steps) + steps
+        start = np.where(skipped, np.append(start[1:], 0), start)
+        least = np.minimum.accumulate(fresh - steps)
+        start = start[np.maximum.accumulate(np.where(fresh - steps == least, steps, 0))]
+        row = least + steps
         if row.min() > budget:
             return None
     best = int(row.argmin())
-    return int(row[best]), offset + len(item) + best
+    return int(row[best]), int(start[best]), offset + len(item) + best
+
+
+def stretches(item: bytes, size: int = STRETCH) -> list[bytes]:
+    """``item`` whole if it has at most ``size`` bytes, or else stretches of that size that overlap by half or more."""
+    return [item[a:a + size] for a in [*range(0, len(item) - size, size // 2), max(0, len(item) - size)]]
 
 
 @dataclass
 class Items:
-    """A block of benchmark items with an index of their q-grams."""
+    """A block of benchmark items with an index of their q-grams; long items are searched for stretch by stretch."""
 
     ids: list[int]
-    texts: list[bytes]
+    wholes: list[bytes]
     rate: float
 
     def __post_init__(self):
+        parts = [stretches(t) for t in self.wholes]
+        self.texts = [part for own in parts for part in own]
+        self.owners = np.repeat(np.arange(len(parts)), [len(own) for own in parts]).tolist()
         grams = [_grams(t) for t in self.texts]
         sizes = [len(g) for g in grams]
         flat = np.concatenate([*grams, np.zeros(0, dtype=np.uint64)])
@@ -103,9 +116,9 @@ class Items:
             text, budget = self.texts[i], int(self.budgets[i])
             width = 2 * budget + 1
             result = align(text, data, b * width - len(data), 2 * width - 1, budget)
-            if result and (i not in best or result[0] < best[i][2]):
-                best[i] = (max(0, result[1] - len(text)), result[1], result[0])
-        for i, (start, end, edits) in best.items():
+            if result and (self.owners[i] not in best or result < best[self.owners[i]]):
+                best[self.owners[i]] = result
+        for i, (edits, start, end) in best.items():
             yield self.ids[i], start, end, edits
 
 
@@ -114,8 +127,10 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float
     """``doc_id, item_id, start, end, edits`` for each document and each benchmark item inside it.
 
     Texts are compared in lower case with single spaces; places and edits count bytes of that
-    form.  Short items get the smaller budget that shared q-grams can prove, and items under
-    16 bytes are not searched for.  Null texts hold nothing; a null document id is passed on.
+    form, of the match with the fewest edits, the first of equals.  An item of over 400 bytes is found
+    by any of its overlapping stretches of that size, so a document that quotes 600 bytes of it
+    in a row is found too; the place is then that of one stretch.  Short items get the smaller
+    budget that shared q-grams can prove, and items under 16 bytes are not searched for.  Null texts hold nothing; a null document id is passed on.
     The benchmark is a query set of any size: each block of at most about 8 MB of items meets all documents.
     """
     found = None
