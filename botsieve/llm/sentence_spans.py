@@ -82,6 +82,16 @@ def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode(), dtype=np.uint8)
 
 
+def _common_runs(runs: DataFrame) -> DataFrame:
+    """The runs that fill more than about a two-thousandth of all rows, so 2,000 or so at most.
+
+    They are told from a sample: which runs are here changes how the work is spread, not its result.
+    """
+    enough = max(20, runs.count() // 200_000)
+    common = runs.sample(0.01, seed=1).groupBy("run").count().where(F.col("count") > enough).select("run").collect()
+    return F.broadcast(runs.sparkSession.createDataFrame(common, "run long"))
+
+
 def remove_repeated_passages(docs: DataFrame, k: int = 3, min_words: int = 10, enough_words: int = 20,
                              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Texts without the passages that an earlier document, or an earlier place, has too.
@@ -101,8 +111,15 @@ def remove_repeated_passages(docs: DataFrame, k: int = 3, min_words: int = 10, e
 
     runs = saved(map_texts(docs.where("doc_id is not null"), spans, "doc_id long, at int, run long"), "runs")
     place = F.struct("doc_id", "at")
-    firsts = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").select("run", "first")
-    again = runs.join(firsts, "run").where(place != F.col("first")).groupBy("doc_id").agg(F.collect_set(F.struct("at", "run")).alias("again"))
+
+    def firsts(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").select("run", "first")
+
+    # rows of a common run stay where they are and meet its first place there; all others meet by a shuffle
+    common = _common_runs(runs)
+    many, few = runs.join(common, "run"), runs.join(common, "run", "left_anti")
+    repeated = many.join(F.broadcast(firsts(many)), "run").union(few.join(firsts(few), "run"))
+    again = repeated.where(place != F.col("first")).groupBy("doc_id").agg(F.collect_set(F.struct("at", "run")).alias("again"))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
