@@ -10,6 +10,8 @@ import numpy as np
 import pytest
 
 from botsieve.llm.packing import Stock, cut_documents, dominant, pack_pieces, plan
+from botsieve.llm.queries import packed_documents
+from botsieve.llm.token_caches import packed, tokenizer, word_ids
 
 rng = random.Random(3)
 
@@ -82,6 +84,25 @@ def test_documents_are_cut_and_packed(spark):
     assert pack_pieces(pieces.where("false"), 64).count() == 0
 
 
+def test_latin_words_get_the_ids_of_the_library():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    words, library = word_ids(definition), tokenizer(definition)
+    texts = [*words.latin.CHARACTERS, *("".join(rng.choices("'sStTrReEvVmMlLdD12²¼ªéÉß_-#", k=rng.randint(1, 12))) for _ in range(5000))]
+    assert sum(map(bool, map(words.latin.known, texts))) == len(texts) - 1  # a special token may begin with "<"
+    words.learn({t.encode() for t in texts})
+    assert [words[t.encode()] for t in texts] == [packed(library.encode(t, add_special_tokens=False).ids) for t in texts]
+    assert not words.latin.known("a<|endoftext|>") and not words.latin.known("e\u0301")
+
+
+def test_packing_runs_apart_from_the_tokenizer(spark, tmp_path):
+    spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    packing = packed_documents(spark, str(tmp_path))
+    assert packing.count() == 2
+    folder = spark.conf.get("spark.checkpoint.dir") + "/botsieve/cut_documents"
+    assert any(spark.read.parquet(f"{folder}/{run}").count() == 2 for run in os.listdir(folder))
+
+
 def test_wrong_input_is_refused(spark):
     with pytest.raises(ValueError):
         cut_documents(spark.createDataFrame([(1, "a")], "doc_id long, text string"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
