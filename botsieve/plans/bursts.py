@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from botsieve.config import COMBINED_STREAM, CombinedRules
@@ -18,18 +18,31 @@ from botsieve.sources.actions import counted_actions
 def sliding_counts(actions: DataFrame, size: int = 300, slide: int = 10) -> DataFrame:
     """``ip, span, events, clicks, views, category_count, ratio`` of every span of ``size`` seconds, one each ``slide`` seconds.
 
-    ``span`` is a span's first second.  Actions are counted once for each pane of ``slide`` seconds and
-    category, and only these counts go to the spans that hold the pane: a smaller slide doesn't multiply
-    the actions themselves.
+    ``span`` is a span's first second; spans without actions are left out.  Actions are counted once for each
+    pane of ``slide`` seconds and category.  A pane only says from which span on it counts and from which on no
+    longer, and running sums over these changes give all counts: a smaller slide doesn't multiply the panes.
+    A category that several panes of a span show is counted by the first of them, until the last one leaves.
     """
     if size % slide:
         raise ValueError("a span must be made of whole panes")
-    sums = [F.sum(c).alias(c) for c in ("events", "clicks", "views")]
+    counts = ["events", "clicks", "views", "category_count"]
     panes = counted_actions(actions).groupBy("ip", "category_id", epoch_floor("unix_time", slide).alias("pane")).agg(
         F.count("*").alias("events"), F.count_if(is_click()).alias("clicks"), F.count_if(is_view()).alias("views"))
-    spans = panes.withColumn("span", F.explode(F.sequence(F.col("pane") - size + slide, F.col("pane"), F.lit(slide).cast("long"))))
-    counts = spans.groupBy("ip", "span", "category_id").agg(*sums).groupBy("ip", "span").agg(*sums, F.count("category_id").alias("category_count"))
-    return counts.withColumn("ratio", click_view_ratio("clicks", "views", "one"))
+    first, after = F.col("pane") - size + slide, F.col("pane") + slide
+    seen_until = F.lag("pane").over(Window.partitionBy("ip", "category_id").orderBy("pane")) + slide
+    panes = panes.withColumn("category_from", F.greatest(first, seen_until)).withColumn("category_count", F.col("category_id").isNotNull().cast("long"))
+
+    def change(at: Column, **by: Column) -> Column:
+        return F.struct(at.alias("span"), *(by.get(c, F.lit(0)).cast("long").alias(c) for c in counts))
+
+    actions_in = {c: F.col(c) for c in counts[:3]}
+    changes = panes.select("ip", F.inline(F.array(
+        change(first, **actions_in), change(F.col("category_from"), category_count=F.col("category_count")), change(after, **{c: -F.col(c) for c in counts}))))
+    by_time = Window.partitionBy("ip").orderBy("span")
+    steps = changes.groupBy("ip", "span").agg(*(F.sum(c).alias(c) for c in counts)).select(
+        "ip", "span", F.lead("span").over(by_time).alias("next"), *(F.sum(c).over(by_time).alias(c) for c in counts))
+    steps = steps.where("events > 0").withColumn("ratio", click_view_ratio("clicks", "views", "one"))
+    return steps.select("ip", F.explode(F.sequence("span", F.col("next") - slide, F.lit(slide).cast("long"))).alias("span"), *counts, "ratio")
 
 
 def missed_bursts(actions: DataFrame, rules: CombinedRules = COMBINED_STREAM, slide: int = 10) -> DataFrame:

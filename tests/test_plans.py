@@ -3,7 +3,7 @@ bounded broadcasts and partial top-k limits."""
 
 import pytest
 
-from botsieve.plans import decoding, detection, ingest, streams, traffic
+from botsieve.plans import bursts, decoding, detection, ingest, streams, traffic
 
 
 def _plan(df):
@@ -53,3 +53,12 @@ def test_late_events_parse_payloads_twice(spark, tables):
     found.collect()
     final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final.count("FileScan") == 2
+
+
+def test_panes_are_not_repeated_for_each_span_that_holds_them(spark):
+    actions = spark.createDataFrame([(1000, "1", "a", "click")] * 40 + [(1300, "2", "a", "view")], "unix_time long, category_id string, ip string, type string")
+    counts = bursts.sliding_counts(actions)
+    physical = _plan(counts.where("events > 30"))
+    assert physical.index("explode(sequence") < physical.index("Aggregate")  # the tree begins with its last step
+    found = {r["span"]: (r["events"], r["clicks"], r["views"], r["category_count"]) for r in counts.collect()}
+    assert found == {span: (40, 40, 0, 1) for span in range(710, 1010, 10)} | {span: (1, 0, 1, 1) for span in range(1010, 1310, 10)}
