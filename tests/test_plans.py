@@ -62,3 +62,8 @@ def test_panes_are_not_repeated_for_each_span_that_holds_them(spark):
     assert physical.index("explode(sequence") < physical.index("Aggregate")  # the tree begins with its last step
     found = {r["span"]: (r["events"], r["clicks"], r["views"], r["category_count"]) for r in counts.collect()}
     assert found == {span: (40, 40, 0, 1) for span in range(710, 1010, 10)} | {span: (1, 0, 1, 1) for span in range(1010, 1310, 10)}
+
+
+def test_resends_are_not_sorted_before_the_shuffle(spark, tables):
+    physical = _plan(decoding.deduplicated_actions(spark, tables))
+    assert physical.index("partial_min") < physical.index("Exchange")  # the tree begins with its last step
