@@ -26,6 +26,10 @@ def test_topic_scan_is_pruned_and_filtered(spark, tables):
     assert "SortAggregate" not in physical and "ObjectHashAggregate" not in physical
 
 
+def test_payloads_are_trimmed_once(spark, tables):
+    assert _plan(detection.batch_combined_alerts(spark, tables)).split("== Initial Plan ==")[0].count("trim(") == 1
+
+
 def test_detectors_use_hash_aggregation_without_joins(spark, tables):
     for job in (detection.reason_alerts, detection.per_batch_combined_alerts, detection.alert_rule_explanations):
         physical = _plan(job(spark, tables))
