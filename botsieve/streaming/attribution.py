@@ -1,8 +1,8 @@
 """Every click credited to the ad view before it, live: clicks without a view stand out as likely fraud.
 
-Clicks and views meet in windows of twice the reach, so a click in the second half finds all its views there.
-A window is kept in state until the watermark closes it.  An address's traffic is thereby dealt out by
-category and time, and no click is paired with views that it isn't credited to.
+Clicks and views meet in windows that overlap by the reach, so a click after the overlap finds all its views
+there and only views inside an overlap are held twice.  A window is kept in state until the watermark closes it.
+An address's traffic is thereby dealt out by category and time.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from botsieve.streaming.guarded import ClockGuard, note_horizon, read_horizon, t
 from botsieve.streaming.stateful import start_table_stream
 
 REACH_SECONDS = 300
+SLIDE_SECONDS = 900  # longer: fewer views are held twice, but all are held for longer
 FINAL_SECONDS = 7200
 ATTRIBUTED = "topic_partition int, msg_offset long, unix_time long, ip string, category_id string, view_time long"
 
@@ -26,11 +27,12 @@ def attribute_clicks(messages: DataFrame, reach: int = REACH_SECONDS) -> DataFra
     A view counts when it came at most ``reach`` seconds before the click, or in the same second, even if
     its message arrived later.  Clicks without a category match nothing.
     """
-    paired = trusted_actions(messages).withColumn("window", F.window("ts", f"{2 * reach} seconds", f"{reach} seconds"))
-    second_half = F.unix_seconds("ts") >= F.unix_seconds("window.start") + reach
-    grouped = paired.groupBy("ip", "category_id", "window").agg(
-        F.collect_list(F.when(is_click() & second_half, F.struct("topic_partition", "msg_offset", "unix_time"))).alias("clicks"),
-        F.collect_set(F.when(is_view() & F.col("category_id").isNotNull(), F.col("unix_time"))).alias("views"))
+    paired = trusted_actions(messages).withColumn("window", F.window("ts", f"{SLIDE_SECONDS + reach} seconds", f"{SLIDE_SECONDS} seconds"))
+    after_overlap = F.unix_seconds("ts") >= F.unix_seconds("window.start") + reach
+    matching = paired.where((is_click() & after_overlap) | (is_view() & F.col("category_id").isNotNull()))
+    grouped = matching.groupBy("ip", "category_id", "window").agg(
+        F.collect_list(F.when(is_click(), F.struct("topic_partition", "msg_offset", "unix_time"))).alias("clicks"),
+        F.collect_set(F.when(is_view(), F.col("unix_time"))).alias("views"))
     clicks = grouped.select("ip", "category_id", "views", F.explode("clicks").alias("click"))
     before = F.filter("views", lambda view: (view <= F.col("click.unix_time")) & (view >= F.col("click.unix_time") - reach))
     return clicks.select("click.*", "ip", "category_id", F.array_max(before).alias("view_time"))

@@ -104,6 +104,13 @@ def test_clicks_find_the_view_before(spark, scratch, topic, cuts):
     assert results(spark, scratch, drain_attribution, topic, cuts) == wanted
 
 
+def test_attribution_holds_only_what_can_match(spark, scratch):
+    sent = [(810, "view"), (820, "click"), (8000, "view"), (8050, "other")]  # the last one makes the click final
+    rows = [message(n, at, {"unix_time": START + at, "category_id": 1, "ip": "a", "type": kind}) for n, (at, kind) in enumerate(sent)]
+    assert results(spark, scratch, drain_attribution, rows, []) == Counter([(0, 1, START + 820, "a", "1", START + 810)])
+    assert spark.read.format("statestore").load(f"{scratch}/job/checkpoints/clicks").count() == 1
+
+
 @pytest.mark.parametrize("start,wanted", [("earliest", {0, 1, 2, 3, 10, 11}), ("latest", {2, 3, 11}), ({ACTION_TOPIC: {0: 1}}, {1, 2, 3, 10, 11})])
 def test_streams_start_at_offsets_and_read_each_message_once(spark, scratch, start, wanted):
     def land(name, rows):
